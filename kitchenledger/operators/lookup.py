@@ -1,0 +1,22 @@
+"""Joins against small reference tables.
+
+A side is broadcast only after its row count is checked against a bound; a
+larger side is left to the planner, which shuffles both sides (or broadcasts
+at run time when adaptive execution measures it small enough).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest reference table, in rows, that is broadcast to every task. Menu rows
+# are an id and a short name, so the bound keeps a broadcast near 10 MB.
+BROADCAST_ROW_BOUND = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_BOUND) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
+    if max_rows > 0 and df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
