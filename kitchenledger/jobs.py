@@ -10,10 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kitchenledger.operators import cleaning
-from kitchenledger.plans import orders
+from kitchenledger.plans import couriers, ingredients, orders
+from kitchenledger.sources.catalog import overwrite_table
 from kitchenledger.sources.raw import read_raw
 
 
+def _publish(df: DataFrame, name: str) -> DataFrame:
+    """Name ``df`` as a session view for reuse by later queries."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
 def _lines(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.clean_order_lines(read_raw(spark, root, "order_lines"))
 
@@ -79,3 +86,119 @@ def hour_weekday_grid(spark: SparkSession, root: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, root: str) -> DataFrame:
     return orders.top_customers(_lines(spark, root), _delivered(spark, root))
+
+
+# Courier and customer experience
+
+def _clean_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.clean_deliveries(read_raw(spark, root, "deliveries"))
+
+
+def weekly_signups(spark: SparkSession, root: str) -> DataFrame:
+    return couriers.weekly_signups(read_raw(spark, root, "couriers"))
+
+
+def prep_time_per_order(spark: SparkSession, root: str) -> DataFrame:
+    return couriers.prep_time_per_order(read_raw(spark, root, "order_lines"), _delivered(spark, root))
+
+
+def prep_time_by_size(spark: SparkSession, root: str) -> DataFrame:
+    return couriers.prep_time_by_size(read_raw(spark, root, "order_lines"), _delivered(spark, root))
+
+
+def avg_pickup_time(spark: SparkSession, root: str) -> DataFrame:
+    return couriers.avg_pickup_time(read_raw(spark, root, "order_lines"), _delivered(spark, root))
+
+
+def avg_pickup_time_by_order(spark: SparkSession, root: str) -> DataFrame:
+    return couriers.avg_pickup_time_by_order(read_raw(spark, root, "order_lines"),
+                                             _delivered(spark, root))
+
+
+def avg_customer_distance(spark: SparkSession, root: str) -> DataFrame:
+    return couriers.avg_customer_distance(read_raw(spark, root, "order_lines"),
+                                          _delivered(spark, root))
+
+
+def avg_customer_distance_by_order(spark: SparkSession, root: str) -> DataFrame:
+    return couriers.avg_customer_distance_by_order(read_raw(spark, root, "order_lines"),
+                                                   _delivered(spark, root))
+
+
+def duration_spread(spark: SparkSession, root: str) -> DataFrame:
+    return couriers.duration_spread(_delivered(spark, root))
+
+
+def delivery_speed(spark: SparkSession, root: str) -> DataFrame:
+    return couriers.delivery_speed(_delivered(spark, root))
+
+
+def courier_success_rate(spark: SparkSession, root: str) -> DataFrame:
+    return couriers.courier_success_rate(_clean_deliveries(spark, root))
+
+
+# Cleaning and reshaping
+
+def clean_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Typed deliveries, written to their own table; the raw export is untouched."""
+    return overwrite_table(_clean_deliveries(spark, root), "clean_deliveries")
+
+
+def clean_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Typed order lines, written to their own table; the raw export is untouched."""
+    return overwrite_table(_lines(spark, root), "clean_order_lines")
+
+
+def delivered_orders(spark: SparkSession, root: str) -> DataFrame:
+    return _publish(_delivered(spark, root), "delivered_orders")
+
+
+def recipe_ingredients(spark: SparkSession, root: str) -> DataFrame:
+    return _publish(cleaning.recipe_ingredients(read_raw(spark, root, "recipes")),
+                    "recipe_ingredients")
+
+
+def line_modifiers(spark: SparkSession, root: str) -> DataFrame:
+    return _publish(cleaning.line_modifiers(_lines(spark, root)), "line_modifiers")
+
+
+def courier_registry(spark: SparkSession, root: str) -> DataFrame:
+    return overwrite_table(cleaning.courier_registry(read_raw(spark, root, "couriers")),
+                           "courier_registry")
+
+
+# Ingredients
+
+def standard_ingredients(spark: SparkSession, root: str) -> DataFrame:
+    return ingredients.standard_ingredients(read_raw(spark, root, "recipes"),
+                                            read_raw(spark, root, "ingredients"))
+
+
+def top_extra(spark: SparkSession, root: str) -> DataFrame:
+    return ingredients.top_extra(_lines(spark, root))
+
+
+def top_exclusion(spark: SparkSession, root: str) -> DataFrame:
+    return ingredients.top_exclusion(_lines(spark, root))
+
+
+def line_description(spark: SparkSession, root: str) -> DataFrame:
+    return ingredients.line_description(_lines(spark, root), read_raw(spark, root, "products"),
+                                        read_raw(spark, root, "ingredients"))
+
+
+def line_ingredient_list(spark: SparkSession, root: str) -> DataFrame:
+    return ingredients.line_ingredient_list(
+        _lines(spark, root), read_raw(spark, root, "products"),
+        read_raw(spark, root, "recipes"), read_raw(spark, root, "ingredients"))
+
+
+def ingredient_usage(spark: SparkSession, root: str) -> DataFrame:
+    return ingredients.ingredient_usage(_lines(spark, root), _delivered(spark, root),
+                                        read_raw(spark, root, "recipes"),
+                                        read_raw(spark, root, "ingredients"))
+
+
+def ingredient_usage_weekly(spark: SparkSession, root: str) -> DataFrame:
+    return ingredients.ingredient_usage_weekly(_lines(spark, root), _delivered(spark, root),
+                                               read_raw(spark, root, "recipes"))

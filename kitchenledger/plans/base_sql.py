@@ -53,15 +53,16 @@ DELIVERED_LINES_CTE = CLEAN_LINES_CTE + "," + DELIVERED_CTE + """,
 delivered_lines AS (
   SELECT * FROM clean_lines WHERE order_id IN (SELECT order_id FROM delivered))"""
 
-RECIPE_ENTRIES_CTE = f"""
-recipe_entries AS (
-  SELECT product_id, CAST(u.pos AS INTEGER) AS position, u.ingredient_id
-  FROM (SELECT product_id, {_id_list('toppings')} AS ids FROM recipes) r,
-       LATERAL (SELECT generate_subscripts(r.ids, 1) AS pos, unnest(r.ids) AS ingredient_id) u)"""
-
 RECIPE_LISTS_CTE = f"""
 recipe_lists AS (SELECT product_id, {_id_list('toppings')} AS ingredient_ids FROM recipes)"""
 
+RECIPE_ENTRIES_CTE = RECIPE_LISTS_CTE + """,
+recipe_entries AS (
+  SELECT product_id, CAST(s.pos AS INTEGER) AS position, s.id AS ingredient_id
+  FROM (SELECT product_id,
+               unnest(list_transform(ingredient_ids, lambda x, i: {'id': x, 'pos': i})) AS s
+        FROM recipe_lists))"""
+
 
 def half_up_hundredths(numerator: str, denominator: str, dtype: str = "DECIMAL(9, 2)") -> str:
     """``numerator / denominator`` rounded half up, numerator in hundredths, as SQL."""

@@ -36,6 +36,12 @@ def _path_has_data(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def _same_shape(a: T.StructType, b: T.StructType) -> bool:
+    """Same column names and types, nullability aside."""
+    return [(f.name, f.dataType.simpleString()) for f in a] == \
+        [(f.name, f.dataType.simpleString()) for f in b]
+
+
 def ensure_table(spark: SparkSession, name: str, schema: T.StructType,
                  database: str = DEFAULT_DATABASE) -> str:
     """Register table ``name`` over its location, creating it empty if absent."""
@@ -56,7 +62,7 @@ def overwrite_table(df: DataFrame, name: str, database: str = DEFAULT_DATABASE)
     """Replace the contents of table ``name`` with ``df`` and return the table."""
     spark = df.sparkSession
     full = ensure_table(spark, name, df.schema, database)
-    if spark.table(full).schema != df.schema:
+    if not _same_shape(spark.table(full).schema, df.schema):
         spark.sql(f"DROP TABLE IF EXISTS {full}")
         df.write.mode("overwrite").option("path", table_path(spark, name, database)) \
             .saveAsTable(full)
