@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kitchenledger.operators import cleaning
-from kitchenledger.plans import couriers, ingredients, orders
+from kitchenledger.plans import couriers, ingredients, orders, pricing
 from kitchenledger.sources.catalog import overwrite_table
 from kitchenledger.sources.raw import read_raw
 
@@ -202,3 +202,34 @@ def ingredient_usage(spark: SparkSession, root: str) -> DataFrame:
 def ingredient_usage_weekly(spark: SparkSession, root: str) -> DataFrame:
     return ingredients.ingredient_usage_weekly(_lines(spark, root), _delivered(spark, root),
                                                read_raw(spark, root, "recipes"))
+
+
+# Revenue and profit
+
+def revenue_per_product(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.revenue_per_product(read_raw(spark, root, "order_lines"),
+                                       _delivered(spark, root))
+
+
+def revenue_with_extras(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.revenue_with_extras(_lines(spark, root), _delivered(spark, root))
+
+
+def revenue_with_all_extras(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.revenue_with_all_extras(_lines(spark, root), _delivered(spark, root))
+
+
+def net_profit(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.net_profit(read_raw(spark, root, "order_lines"), _delivered(spark, root))
+
+
+def profit_per_order(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.profit_per_order(read_raw(spark, root, "order_lines"), _delivered(spark, root))
+
+
+def daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.daily_kpis(read_raw(spark, root, "order_lines"), _clean_deliveries(spark, root))
+
+
+def courier_payout(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.courier_payout(_delivered(spark, root))

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitchenledger.functions.time import period_start, whole_minutes
+from kitchenledger.functions.time import period_start
 from kitchenledger.operators.cleaning import courier_registry
+from kitchenledger.operators.orders import delivered_order_facts
 from kitchenledger.operators.rounding import hundredths, ratio_in_hundredths
 from kitchenledger.sources.schemas import DISTANCE_TYPE, SPEED_TYPE
 
@@ -31,14 +32,7 @@ def order_prep(lines: DataFrame, delivered: DataFrame) -> DataFrame:
     ``prep_minutes`` runs from the earliest line time to pickup;
     ``summed_minutes`` adds each line's own minutes, the line-weighted total.
     """
-    picked = delivered.filter(F.col("pickup_time").isNotNull()) \
-        .select("order_id", "courier_id", "pickup_time")
-    joined = lines.select("order_id", "order_time").join(picked, "order_id")
-    return joined.groupBy("order_id", "courier_id", "pickup_time").agg(
-        F.count(F.lit(1)).alias("n_items"),
-        F.min("order_time").alias("order_time"),
-        F.sum(whole_minutes(F.col("order_time"), F.col("pickup_time"))).alias("summed_minutes"),
-    ).withColumn("prep_minutes", whole_minutes(F.col("order_time"), F.col("pickup_time")))
+    return delivered_order_facts(lines, delivered).filter(F.col("pickup_time").isNotNull())
 
 
 def prep_time_per_order(lines: DataFrame, delivered: DataFrame) -> DataFrame:
