@@ -2,7 +2,8 @@
 
 Every function here takes ``(spark, root)`` and returns a DataFrame. Jobs that
 must leave something behind (a cleaned table, a quarantine table, an appended
-ratings table) write it to the session catalog and return what they wrote.
+ratings table) write it to the session catalog, in the database kept for the
+exports under ``root`` (``dataset_database``), and return what they wrote.
 """
 
 from __future__ import annotations
@@ -10,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kitchenledger.operators import cleaning
-from kitchenledger.plans import couriers, ingredients, orders, pricing
-from kitchenledger.sources.catalog import overwrite_table
+from kitchenledger.plans import couriers, ingredients, orders, pricing, ratings
+from kitchenledger.sources.catalog import dataset_database, overwrite_table
 from kitchenledger.sources.raw import read_raw
 
 
@@ -141,12 +142,13 @@ def courier_success_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Typed deliveries, written to their own table; the raw export is untouched."""
-    return overwrite_table(_clean_deliveries(spark, root), "clean_deliveries")
+    return overwrite_table(_clean_deliveries(spark, root), "clean_deliveries",
+                           dataset_database(root))
 
 
 def clean_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """Typed order lines, written to their own table; the raw export is untouched."""
-    return overwrite_table(_lines(spark, root), "clean_order_lines")
+    return overwrite_table(_lines(spark, root), "clean_order_lines", dataset_database(root))
 
 
 def delivered_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -164,7 +166,7 @@ def line_modifiers(spark: SparkSession, root: str) -> DataFrame:
 
 def courier_registry(spark: SparkSession, root: str) -> DataFrame:
     return overwrite_table(cleaning.courier_registry(read_raw(spark, root, "couriers")),
-                           "courier_registry")
+                           "courier_registry", dataset_database(root))
 
 
 # Ingredients
@@ -233,3 +235,38 @@ def daily_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 def courier_payout(spark: SparkSession, root: str) -> DataFrame:
     return pricing.courier_payout(_delivered(spark, root))
+
+
+# Ratings
+
+def record_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Append valid submissions to the recorded ratings table; rejects to their table."""
+    return ratings.record_ratings(read_raw(spark, root, "ratings"), dataset_database(root))
+
+
+def rejected_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.rejected_ratings(read_raw(spark, root, "ratings"))
+
+
+def latest_rating_per_order(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the current rating of each order into the current ratings table."""
+    return ratings.latest_rating_per_order(read_raw(spark, root, "ratings"),
+                                           dataset_database(root))
+
+
+def derive_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.derive_ratings(read_raw(spark, root, "order_lines"),
+                                  _clean_deliveries(spark, root))
+
+
+def delivery_report(spark: SparkSession, root: str) -> DataFrame:
+    """The rated delivery report, written as a named table."""
+    current = ratings.latest_ratings(ratings.valid_submissions(read_raw(spark, root, "ratings")))
+    report = ratings.delivery_report(read_raw(spark, root, "order_lines"),
+                                     _delivered(spark, root), current)
+    return ratings.write_report(report, dataset_database(root))
+
+
+def delivery_report_derived(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.delivery_report_derived(read_raw(spark, root, "order_lines"),
+                                           _delivered(spark, root))

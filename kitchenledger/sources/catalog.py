@@ -8,6 +8,8 @@ appends and overwrites behave the same on a rerun.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -16,6 +18,16 @@ from kitchenledger.session import warehouse_root
 DEFAULT_DATABASE = "kitchen"
 
 
+def dataset_database(root: str, prefix: str = DEFAULT_DATABASE) -> str:
+    """The database holding the tables built from the exports under ``root``.
+
+    Each source data set gets its own database, so jobs that append or upsert
+    (ratings) only ever merge with rows that came from the same exports.
+    """
+    digest = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{prefix}_{digest}"
+
+
 def ensure_database(spark: SparkSession, database: str = DEFAULT_DATABASE) -> str:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     return database
