@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kitchenledger.operators import cleaning
-from kitchenledger.plans import couriers, ingredients, orders, pricing, ratings
+from kitchenledger.plans import couriers, ingredients, orders, pricing, quality, ratings
 from kitchenledger.sources.catalog import dataset_database, overwrite_table
 from kitchenledger.sources.raw import read_raw
 
@@ -270,3 +270,55 @@ def delivery_report(spark: SparkSession, root: str) -> DataFrame:
 def delivery_report_derived(spark: SparkSession, root: str) -> DataFrame:
     return ratings.delivery_report_derived(read_raw(spark, root, "order_lines"),
                                            _delivered(spark, root))
+
+
+# Data quality
+
+def orders_without_delivery(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orders_without_delivery(read_raw(spark, root, "order_lines"),
+                                           read_raw(spark, root, "deliveries"))
+
+
+def deliveries_without_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.deliveries_without_lines(read_raw(spark, root, "order_lines"),
+                                            read_raw(spark, root, "deliveries"))
+
+
+def couriers_without_orders(spark: SparkSession, root: str) -> DataFrame:
+    return quality.couriers_without_orders(read_raw(spark, root, "couriers"),
+                                           read_raw(spark, root, "deliveries"))
+
+
+def unknown_menu_references(spark: SparkSession, root: str) -> DataFrame:
+    return quality.unknown_menu_references(
+        _lines(spark, root), read_raw(spark, root, "recipes"),
+        read_raw(spark, root, "products"), read_raw(spark, root, "ingredients"))
+
+
+def unreadable_delivery_values(spark: SparkSession, root: str) -> DataFrame:
+    """Flagged delivered orders, written to a quarantine table."""
+    flagged = quality.unreadable_delivery_values(read_raw(spark, root, "deliveries"))
+    return overwrite_table(flagged, "delivery_quarantine", dataset_database(root))
+
+
+def pickup_before_order(spark: SparkSession, root: str) -> DataFrame:
+    return quality.pickup_before_order(read_raw(spark, root, "order_lines"),
+                                       _delivered(spark, root))
+
+
+def ratings_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return quality.ratings_mismatch(read_raw(spark, root, "ratings"),
+                                    read_raw(spark, root, "order_lines"),
+                                    read_raw(spark, root, "deliveries"))
+
+
+def duplicate_delivery_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_delivery_rows(read_raw(spark, root, "deliveries"))
+
+
+def cancelled_orders(spark: SparkSession, root: str) -> DataFrame:
+    return quality.cancelled_orders(read_raw(spark, root, "deliveries"))
+
+
+def cancellation_reasons(spark: SparkSession, root: str) -> DataFrame:
+    return quality.cancellation_reasons(read_raw(spark, root, "deliveries"))
