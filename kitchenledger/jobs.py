@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kitchenledger.operators import cleaning
-from kitchenledger.plans import couriers, ingredients, orders, pricing, quality, ratings
+from kitchenledger.plans import (couriers, ingredients, orders, pricing, quality, ratings,
+                                 reports)
 from kitchenledger.sources.catalog import dataset_database, overwrite_table
 from kitchenledger.sources.raw import read_raw
 
@@ -322,3 +323,31 @@ def cancelled_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def cancellation_reasons(spark: SparkSession, root: str) -> DataFrame:
     return quality.cancellation_reasons(read_raw(spark, root, "deliveries"))
+
+
+# Per-entity reports
+
+def courier_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return reports.courier_scorecard(read_raw(spark, root, "couriers"),
+                                     _clean_deliveries(spark, root),
+                                     read_raw(spark, root, "order_lines"),
+                                     read_raw(spark, root, "ratings"))
+
+
+def customer_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.customer_summary(_lines(spark, root), _delivered(spark, root))
+
+
+def order_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.order_summary(read_raw(spark, root, "order_lines"),
+                                 _clean_deliveries(spark, root),
+                                 read_raw(spark, root, "products"))
+
+
+def order_line_quantities(spark: SparkSession, root: str) -> DataFrame:
+    return reports.order_line_quantities(_lines(spark, root))
+
+
+def product_change_rate(spark: SparkSession, root: str) -> DataFrame:
+    return reports.product_change_rate(_lines(spark, root), _delivered(spark, root),
+                                       read_raw(spark, root, "products"))
