@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kitchenledger.operators import cleaning
-from kitchenledger.plans import (couriers, ingredients, orders, pricing, quality, ratings,
-                                 reports)
+from kitchenledger.plans import (approximate, couriers, ingredients, menu, orders, pricing,
+                                 quality, ratings, reports, tables, trends)
 from kitchenledger.sources.catalog import dataset_database, overwrite_table
 from kitchenledger.sources.raw import read_raw
 
@@ -351,3 +351,38 @@ def order_line_quantities(spark: SparkSession, root: str) -> DataFrame:
 def product_change_rate(spark: SparkSession, root: str) -> DataFrame:
     return reports.product_change_rate(_lines(spark, root), _delivered(spark, root),
                                        read_raw(spark, root, "products"))
+
+
+# Tables and menu maintenance
+
+def load_raw_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Write the seven raw exports as named tables and report rows loaded."""
+    return tables.load_raw_tables(spark, root, dataset_database(root))
+
+
+def add_product(spark: SparkSession, root: str) -> DataFrame:
+    """Add the all-ingredient menu item to the catalog menu tables, once."""
+    return menu.add_product(read_raw(spark, root, "products"), read_raw(spark, root, "recipes"),
+                            read_raw(spark, root, "ingredients"), dataset_database(root))
+
+
+# Approximate aggregates and trends
+
+def approx_distinct_customers_daily(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_distinct_customers_daily(read_raw(spark, root, "order_lines"))
+
+
+def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_duration_quantiles(_delivered(spark, root))
+
+
+def approx_top_extras(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_top_extras(_lines(spark, root))
+
+
+def prep_time_trend(spark: SparkSession, root: str) -> DataFrame:
+    return trends.prep_time_trend(read_raw(spark, root, "order_lines"), _delivered(spark, root))
+
+
+def courier_speed_trend(spark: SparkSession, root: str) -> DataFrame:
+    return trends.courier_speed_trend(_delivered(spark, root))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from kitchenledger.plans.base_sql import (CLEAN_DELIVERIES_CTE, DELIVERED_CTE,
                                           DELIVERED_LINES_CTE, half_up_hundredths)
 
-_PREP_CTE = DELIVERED_LINES_CTE + """,
+PREP_CTE = DELIVERED_LINES_CTE + """,
 prep AS (
   SELECT d.order_id, d.courier_id, count(*) AS n_items,
          CAST(date_sub('minute', min(l.order_time), d.pickup_time) AS BIGINT) AS prep_minutes,
@@ -20,10 +20,10 @@ SELECT CAST(DATE '2021-01-01' + CAST(7 * floor((registration_date - DATE '2021-0
        count(DISTINCT courier_id) AS n_couriers
 FROM couriers WHERE registration_date IS NOT NULL GROUP BY 1"""
 
-PREP_TIME_PER_ORDER = f"""WITH {_PREP_CTE}
+PREP_TIME_PER_ORDER = f"""WITH {PREP_CTE}
 SELECT order_id, n_items, prep_minutes, summed_minutes FROM prep"""
 
-PREP_TIME_BY_SIZE = f"""WITH {_PREP_CTE}
+PREP_TIME_BY_SIZE = f"""WITH {PREP_CTE}
 SELECT n_items, count(*) AS n_orders, avg(prep_minutes) AS avg_prep_minutes FROM prep GROUP BY n_items"""
 
 AVG_PICKUP_TIME = f"""WITH {DELIVERED_LINES_CTE}
@@ -31,7 +31,7 @@ SELECT d.courier_id, avg(date_sub('minute', l.order_time, d.pickup_time)) AS avg
 FROM delivered d JOIN clean_lines l ON l.order_id = d.order_id
 WHERE d.pickup_time IS NOT NULL GROUP BY d.courier_id"""
 
-AVG_PICKUP_TIME_BY_ORDER = f"""WITH {_PREP_CTE}
+AVG_PICKUP_TIME_BY_ORDER = f"""WITH {PREP_CTE}
 SELECT courier_id, avg(prep_minutes) AS avg_minutes FROM prep GROUP BY courier_id"""
 
 AVG_CUSTOMER_DISTANCE = f"""WITH {DELIVERED_LINES_CTE}
