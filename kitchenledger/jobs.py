@@ -15,6 +15,7 @@ from kitchenledger.plans import (approximate, couriers, ingredients, menu, order
                                  quality, ratings, reports, tables, trends)
 from kitchenledger.sources.catalog import dataset_database, overwrite_table
 from kitchenledger.sources.raw import read_raw
+from kitchenledger.streaming import jobs as streams
 
 
 def _publish(df: DataFrame, name: str) -> DataFrame:
@@ -386,3 +387,25 @@ def prep_time_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def courier_speed_trend(spark: SparkSession, root: str) -> DataFrame:
     return trends.courier_speed_trend(_delivered(spark, root))
+
+
+# Streaming jobs: each runs until the available files are consumed and returns its sink
+
+def stream_order_volume_windows(spark: SparkSession, root: str) -> DataFrame:
+    return streams.run_order_volume_windows(spark, root, dataset_database(root))
+
+
+def stream_delivery_dedup(spark: SparkSession, root: str) -> DataFrame:
+    return streams.run_delivery_dedup(spark, root, dataset_database(root))
+
+
+def stream_courier_live_counts(spark: SparkSession, root: str) -> DataFrame:
+    return streams.run_courier_live_counts(spark, root, dataset_database(root))
+
+
+def stream_ratings_validation(spark: SparkSession, root: str) -> DataFrame:
+    return streams.run_ratings_validation(spark, root, dataset_database(root))
+
+
+def stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return streams.run_daily_revenue(spark, root, dataset_database(root))

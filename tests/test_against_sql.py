@@ -15,10 +15,10 @@ ORDERED = {"ingredient_usage"}
 
 def _checks():
     found = []
-    for mod in pkgutil.iter_modules(plans.__path__):
-        if not mod.name.endswith("_sql") or mod.name == "base_sql":
-            continue
-        module = importlib.import_module(f"kitchenledger.plans.{mod.name}")
+    modules = [f"kitchenledger.plans.{m.name}" for m in pkgutil.iter_modules(plans.__path__)
+               if m.name.endswith("_sql") and m.name != "base_sql"]
+    for name in modules + ["kitchenledger.streaming.jobs_sql"]:
+        module = importlib.import_module(name)
         for name, sql in vars(module).items():
             if name.isupper() and isinstance(sql, str) and hasattr(jobs, name.lower()):
                 found.append((name.lower(), sql))
