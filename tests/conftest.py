@@ -24,3 +24,17 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def seed_root():
+    """The hand-made seed exports, written once per test session."""
+    from seed import write_exports
+
+    return write_exports(tempfile.mkdtemp(prefix="run-seed-", dir="/tmp"))
+
+
+@pytest.fixture
+def scratch():
+    """A fresh folder for one test's own files."""
+    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
