@@ -179,32 +179,35 @@ def standard_ingredients(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_extra(spark: SparkSession, root: str) -> DataFrame:
-    return ingredients.top_extra(_lines(spark, root))
+    return ingredients.top_extra(read_raw(spark, root, "order_lines"))
 
 
 def top_exclusion(spark: SparkSession, root: str) -> DataFrame:
-    return ingredients.top_exclusion(_lines(spark, root))
+    return ingredients.top_exclusion(read_raw(spark, root, "order_lines"))
 
 
 def line_description(spark: SparkSession, root: str) -> DataFrame:
-    return ingredients.line_description(_lines(spark, root), read_raw(spark, root, "products"),
+    return ingredients.line_description(read_raw(spark, root, "order_lines"),
+                                        read_raw(spark, root, "products"),
                                         read_raw(spark, root, "ingredients"))
 
 
 def line_ingredient_list(spark: SparkSession, root: str) -> DataFrame:
     return ingredients.line_ingredient_list(
-        _lines(spark, root), read_raw(spark, root, "products"),
+        read_raw(spark, root, "order_lines"), read_raw(spark, root, "products"),
         read_raw(spark, root, "recipes"), read_raw(spark, root, "ingredients"))
 
 
 def ingredient_usage(spark: SparkSession, root: str) -> DataFrame:
-    return ingredients.ingredient_usage(_lines(spark, root), _delivered(spark, root),
+    return ingredients.ingredient_usage(read_raw(spark, root, "order_lines"),
+                                        _delivered(spark, root),
                                         read_raw(spark, root, "recipes"),
                                         read_raw(spark, root, "ingredients"))
 
 
 def ingredient_usage_weekly(spark: SparkSession, root: str) -> DataFrame:
-    return ingredients.ingredient_usage_weekly(_lines(spark, root), _delivered(spark, root),
+    return ingredients.ingredient_usage_weekly(read_raw(spark, root, "order_lines"),
+                                               _delivered(spark, root),
                                                read_raw(spark, root, "recipes"))
 
 
@@ -293,7 +296,7 @@ def couriers_without_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def unknown_menu_references(spark: SparkSession, root: str) -> DataFrame:
     return quality.unknown_menu_references(
-        _lines(spark, root), read_raw(spark, root, "recipes"),
+        read_raw(spark, root, "order_lines"), read_raw(spark, root, "recipes"),
         read_raw(spark, root, "products"), read_raw(spark, root, "ingredients"))
 
 
@@ -378,7 +381,7 @@ def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_extras(spark: SparkSession, root: str) -> DataFrame:
-    return approximate.approx_top_extras(_lines(spark, root))
+    return approximate.approx_top_extras(read_raw(spark, root, "order_lines"))
 
 
 def prep_time_trend(spark: SparkSession, root: str) -> DataFrame:

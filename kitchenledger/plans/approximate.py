@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kitchenledger.plans.ingredients import modifier_counts
+
 # Relative standard deviation of the distinct-count sketch. At 1% the allowed
 # 5% error is five standard deviations away.
 DISTINCT_RSD = 0.01
@@ -35,7 +37,7 @@ def approx_duration_quantiles(delivered: DataFrame,
                 F.col("q")[1].alias("p90_min"))
 
 
-def approx_top_extras(lines: DataFrame, k: int = 10) -> DataFrame:
+def approx_top_extras(raw_lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most added extras with their counts.
 
     Ingredient ids come from a menu-sized domain, so the grouped count has as
@@ -43,6 +45,5 @@ def approx_top_extras(lines: DataFrame, k: int = 10) -> DataFrame:
     of rows per task; an exact count therefore costs no more than a sketch and
     its estimates carry no error.
     """
-    counts = lines.select(F.explode("extras").alias("ingredient_id")) \
-        .groupBy("ingredient_id").agg(F.count(F.lit(1)).alias("freq_est"))
+    counts = modifier_counts(raw_lines, "extras").withColumnRenamed("freq", "freq_est")
     return counts.orderBy(F.col("freq_est").desc(), F.col("ingredient_id").asc()).limit(k)

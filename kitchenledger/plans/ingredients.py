@@ -1,10 +1,11 @@
 """Ingredient analyses: recipes, popular modifiers, line labels and stock usage.
 
 Menu tables (products, recipes, ingredients) are reference data joined with a
-checked broadcast. Line-level text is built once per distinct order signature
-(see ``operators.signatures``); usage totals are counted per signature and
-weighted by how many delivered lines hold it, so the recipe arithmetic never
-runs per line.
+checked broadcast. The line-level functions take the *raw* order lines: their
+values are built once per distinct raw signature (see ``operators.signatures``)
+and joined back, and usage totals are counted per signature and weighted by
+how many delivered lines hold it, so neither list parsing nor recipe
+arithmetic runs once per line.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kitchenledger.functions.lists import effective_recipe
+from kitchenledger.functions.text import id_list
 from kitchenledger.functions.time import period_start
 from kitchenledger.operators.cleaning import LINE_COLUMNS, delivered_lines, recipe_lists
 from kitchenledger.operators.lookup import bounded_broadcast
@@ -46,27 +48,37 @@ def standard_ingredients(recipes: DataFrame, ingredients: DataFrame) -> DataFram
         .select("product_id", _sorted_join(F.col("e"), "name").alias("ingredient_list"))
 
 
-def _top_modifier(lines: DataFrame, column: str, k: int = 1) -> DataFrame:
-    counts = lines.select(F.explode(column).alias("ingredient_id")) \
-        .groupBy("ingredient_id").agg(F.count(F.lit(1)).alias("freq"))
+def modifier_counts(raw_lines: DataFrame, column: str) -> DataFrame:
+    """Occurrences of each id in one modifier list over all raw lines, repeats included.
+
+    Lines are counted per distinct list text first, so each text is parsed
+    once and the counts are weighted sums.
+    """
+    texts = raw_lines.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    return texts.select("n", F.explode(id_list(column)).alias("ingredient_id")) \
+        .groupBy("ingredient_id").agg(F.sum("n").alias("freq"))
+
+
+def _top_modifier(raw_lines: DataFrame, column: str, k: int = 1) -> DataFrame:
+    counts = modifier_counts(raw_lines, column)
     return counts.orderBy(F.col("freq").desc(), F.col("ingredient_id").asc()).limit(k)
 
 
-def top_extra(lines: DataFrame, k: int = 1) -> DataFrame:
-    """Most often added extra over all lines; ties to the lowest id."""
-    return _top_modifier(lines, "extras", k)
+def top_extra(raw_lines: DataFrame, k: int = 1) -> DataFrame:
+    """Most often added extra over all raw lines; ties to the lowest id."""
+    return _top_modifier(raw_lines, "extras", k)
 
 
-def top_exclusion(lines: DataFrame, k: int = 1) -> DataFrame:
-    """Most often excluded ingredient over all lines; ties to the lowest id."""
-    return _top_modifier(lines, "exclusions", k)
+def top_exclusion(raw_lines: DataFrame, k: int = 1) -> DataFrame:
+    """Most often excluded ingredient over all raw lines; ties to the lowest id."""
+    return _top_modifier(raw_lines, "exclusions", k)
 
 
 def _description(sigs: DataFrame, products: DataFrame, ingredients: DataFrame) -> DataFrame:
     tagged = F.concat(
-        F.transform("exclusions", lambda x, i: F.struct(F.lit(0).alias("kind"), i.alias("pos"),
+        F.transform("exclusion_ids", lambda x, i: F.struct(F.lit(0).alias("kind"), i.alias("pos"),
                                                         x.alias("ingredient_id"))),
-        F.transform("extras", lambda x, i: F.struct(F.lit(1).alias("kind"), i.alias("pos"),
+        F.transform("extra_ids", lambda x, i: F.struct(F.lit(1).alias("kind"), i.alias("pos"),
                                                     x.alias("ingredient_id"))))
     entries = sigs.select(*SIGNATURE, F.explode_outer(tagged).alias("m")) \
         .select(*SIGNATURE, "m.kind", "m.pos", "m.ingredient_id")
@@ -89,10 +101,11 @@ def _description(sigs: DataFrame, products: DataFrame, ingredients: DataFrame) -
     ).alias("description"))
 
 
-def line_description(lines: DataFrame, products: DataFrame, ingredients: DataFrame) -> DataFrame:
-    """A label per line: 'Name - Exclude a, b - Extra c', names in list order."""
-    per_sig = _description(signatures(lines).drop("n_lines"), products, ingredients)
-    return attach(lines, per_sig).select(*LINE_COLUMNS, "description")
+def line_description(raw_lines: DataFrame, products: DataFrame,
+                     ingredients: DataFrame) -> DataFrame:
+    """A label per raw line: 'Name - Exclude a, b - Extra c', names in list order."""
+    per_sig = _description(signatures(raw_lines), products, ingredients)
+    return attach(raw_lines, per_sig).select(*LINE_COLUMNS, "description")
 
 
 def _effective(sigs: DataFrame, recipes: DataFrame) -> DataFrame:
@@ -100,7 +113,8 @@ def _effective(sigs: DataFrame, recipes: DataFrame) -> DataFrame:
     with_recipe = sigs.join(bounded_broadcast(recipe_lists(recipes)), "product_id", "left")
     recipe = F.coalesce(F.col("ingredient_ids"), F.array().cast(T.ArrayType(T.LongType())))
     return with_recipe.withColumn("effective",
-                                  effective_recipe(recipe, F.col("exclusions"), F.col("extras"))) \
+                                  effective_recipe(recipe, F.col("exclusion_ids"),
+                                                   F.col("extra_ids"))) \
         .drop("ingredient_ids")
 
 
@@ -124,11 +138,11 @@ def _ingredient_list(sigs: DataFrame, products: DataFrame, recipes: DataFrame,
     ).alias("ingredient_list"))
 
 
-def line_ingredient_list(lines: DataFrame, products: DataFrame, recipes: DataFrame,
+def line_ingredient_list(raw_lines: DataFrame, products: DataFrame, recipes: DataFrame,
                          ingredients: DataFrame) -> DataFrame:
-    """Each line's ingredients after its changes, sorted, repeats as 'Nx' prefixes."""
-    per_sig = _ingredient_list(signatures(lines).drop("n_lines"), products, recipes, ingredients)
-    return attach(lines, per_sig).select(*LINE_COLUMNS, "ingredient_list")
+    """Each raw line's ingredients after its changes, sorted, repeats as 'Nx' prefixes."""
+    per_sig = _ingredient_list(signatures(raw_lines), products, recipes, ingredients)
+    return attach(raw_lines, per_sig).select(*LINE_COLUMNS, "ingredient_list")
 
 
 def _usage(sig_counts: DataFrame, recipes: DataFrame, keys: list[str]) -> DataFrame:
@@ -137,21 +151,20 @@ def _usage(sig_counts: DataFrame, recipes: DataFrame, keys: list[str]) -> DataFr
     return used.groupBy(*keys, "ingredient_id").agg(F.sum("n_lines").alias("quantity"))
 
 
-def ingredient_usage(lines: DataFrame, delivered: DataFrame, recipes: DataFrame,
+def ingredient_usage(raw_lines: DataFrame, delivered: DataFrame, recipes: DataFrame,
                      ingredients: DataFrame) -> DataFrame:
     """Units of each ingredient in all delivered lines, most used first."""
-    sig_counts = signatures(delivered_lines(lines, delivered))
+    sig_counts = signatures(delivered_lines(raw_lines, delivered))
     usage = _usage(sig_counts, recipes, [])
     return usage.join(_names(ingredients), "ingredient_id", "left") \
         .select("ingredient_id", "ingredient_name", "quantity") \
         .orderBy(F.col("quantity").desc(), F.col("ingredient_id").asc())
 
 
-def ingredient_usage_weekly(lines: DataFrame, delivered: DataFrame,
+def ingredient_usage_weekly(raw_lines: DataFrame, delivered: DataFrame,
                             recipes: DataFrame) -> DataFrame:
     """Units of each ingredient in delivered lines per seven-day period of order time."""
-    week = period_start(F.to_date("order_time")).alias("week_start")
-    sig_counts = delivered_lines(lines, delivered).groupBy(week, *SIGNATURE) \
-        .agg(F.count(F.lit(1)).alias("n_lines"))
-    return _usage(sig_counts, recipes, ["week_start"]) \
+    dated = delivered_lines(raw_lines, delivered) \
+        .withColumn("week_start", period_start(F.to_date("order_time")))
+    return _usage(signatures(dated, "week_start"), recipes, ["week_start"]) \
         .select("week_start", "ingredient_id", "quantity")

@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitchenledger.functions.text import is_missing, squeeze_spaces
+from kitchenledger.functions.text import id_list, is_missing, squeeze_spaces
 from kitchenledger.functions.time import whole_seconds
-from kitchenledger.operators.cleaning import (clean_deliveries, courier_registry, recipe_lists,
-                                              type_deliveries)
+from kitchenledger.operators.cleaning import clean_deliveries, courier_registry, type_deliveries
 from kitchenledger.operators.lookup import bounded_broadcast
 from kitchenledger.operators.orders import delivered_order_facts, order_totals
 from kitchenledger.plans.ratings import RATING_COLUMNS, valid_submissions
@@ -22,45 +21,50 @@ from kitchenledger.plans.ratings import RATING_COLUMNS, valid_submissions
 def orders_without_delivery(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Orders with lines but no delivery row at all."""
     totals = order_totals(lines).select("order_id", "customer_id", "order_time", "n_items")
-    return totals.join(deliveries.select("order_id"), "order_id", "left_anti")
+    return totals.join(deliveries.select("order_id").distinct(), "order_id", "left_anti")
 
 
 def deliveries_without_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Dispatched orders whose lines never arrived, typed, one row per order."""
-    return clean_deliveries(deliveries).join(lines.select("order_id"), "order_id", "left_anti") \
+    # The key side is de-duplicated (partially, before its shuffle), so an order
+    # with very many lines does not make one reducer hot.
+    ordered = lines.select("order_id").distinct()
+    return clean_deliveries(deliveries).join(ordered, "order_id", "left_anti") \
         .select("order_id", "courier_id", "pickup_time", "distance_km", "duration_min",
                 "cancelled")
 
 
 def couriers_without_orders(couriers: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Registered couriers never assigned an order, cancelled or not."""
-    return courier_registry(couriers).join(deliveries.select("courier_id"), "courier_id",
-                                           "left_anti")
+    assigned = deliveries.select("courier_id").distinct()
+    return courier_registry(couriers).join(assigned, "courier_id", "left_anti")
 
 
-def unknown_menu_references(lines: DataFrame, recipes: DataFrame, products: DataFrame,
+def unknown_menu_references(raw_lines: DataFrame, recipes: DataFrame, products: DataFrame,
                             ingredients: DataFrame) -> DataFrame:
-    """Ids used in orders or recipes that the menu tables do not know, with counts."""
+    """Ids used in raw order lines or recipes that the menu tables do not know, with counts."""
     known_products = bounded_broadcast(products.select("product_id"))
     known_ingredients = bounded_broadcast(
         ingredients.select(F.col("ingredient_id").alias("id")))
 
-    products_used = lines.groupBy(F.col("product_id").alias("id")) \
+    products_used = raw_lines.groupBy(F.col("product_id").alias("id")) \
         .agg(F.count(F.lit(1)).alias("n_rows")) \
         .join(known_products.withColumnRenamed("product_id", "id"), "id", "left_anti") \
         .select(F.lit("product").alias("kind"), "id", "n_rows")
 
     def ids_in(frame: DataFrame, column: str, kind: str) -> DataFrame:
-        # Each holder counts once per id, however often the id repeats in it.
-        return frame.select(F.explode(F.array_distinct(column)).alias("id")) \
-            .groupBy("id").agg(F.count(F.lit(1)).alias("n_rows")) \
+        # Holders are counted per distinct list text, and each holder counts
+        # once per id however often the id repeats in it.
+        texts = frame.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+        return texts.select("n", F.explode(F.array_distinct(id_list(column))).alias("id")) \
+            .groupBy("id").agg(F.sum("n").alias("n_rows")) \
             .join(known_ingredients, "id", "left_anti") \
             .select(F.lit(kind).alias("kind"), "id", "n_rows")
 
     return products_used \
-        .unionByName(ids_in(lines, "exclusions", "exclusion")) \
-        .unionByName(ids_in(lines, "extras", "extra")) \
-        .unionByName(ids_in(recipe_lists(recipes), "ingredient_ids", "recipe"))
+        .unionByName(ids_in(raw_lines, "exclusions", "exclusion")) \
+        .unionByName(ids_in(raw_lines, "extras", "extra")) \
+        .unionByName(ids_in(recipes, "toppings", "recipe"))
 
 
 def unreadable_delivery_values(deliveries: DataFrame) -> DataFrame:
