@@ -39,5 +39,10 @@ def weekday(ts: Column) -> Column:
 
 
 def hour_label(ts: Column) -> Column:
-    """Hour of the day as two-digit text, '00' to '23'."""
-    return F.date_format(ts, "HH")
+    """Hour of the day as two-digit text, '00' to '23'.
+
+    Built from ``hour`` rather than ``date_format``: formatting converts a
+    wall-clock timestamp through the session time zone, which moves times
+    that fall in a daylight-saving gap.
+    """
+    return F.lpad(F.hour(ts).cast("string"), 2, "0")

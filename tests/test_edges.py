@@ -103,3 +103,16 @@ def test_identical_lines_stay_separate(spark, scratch):
     quantities = {(r.order_id, r.product_id, tuple(r.exclusions)): r.quantity
                   for r in jobs.order_line_quantities(spark, root).collect()}
     assert quantities[(4, 1, (4,))] == 5
+
+
+def test_hours_ignore_session_time_zone(spark, scratch):
+    # A made-up order placed inside a daylight-saving gap of some zones.
+    lines = [(1, 101, 1, "", "", T(2022, 3, 27, 1, 30, 0))]
+    root = write_exports(scratch, replace={"order_lines": lines})
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+        assert [tuple(r) for r in jobs.hourly_volume(spark, root).collect()] == [("01", 1)]
+        assert jobs.daily_volume(spark, root).first().order_date == dt.date(2022, 3, 27)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
