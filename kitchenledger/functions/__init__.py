@@ -1,6 +1,6 @@
 """Column expressions shared by the operators and analyses."""
 
-from kitchenledger.functions.lists import effective_recipe, sorted_names
+from kitchenledger.functions.lists import effective_recipe, has_change
 from kitchenledger.functions.money import (cents, courier_pay, extras_fee, line_price)
 from kitchenledger.functions.text import (id_list, is_missing, leading_decimal, leading_whole,
                                           present_text, squeeze_spaces, wall_clock)
@@ -8,8 +8,9 @@ from kitchenledger.functions.time import (hour_label, period_start, weekday, who
                                           whole_seconds)
 
 __all__ = [
-    "cents", "courier_pay", "effective_recipe", "extras_fee", "hour_label", "id_list",
+    "cents", "courier_pay", "effective_recipe", "extras_fee", "has_change", "hour_label",
+    "id_list",
     "is_missing", "leading_decimal", "leading_whole", "line_price", "period_start",
-    "present_text", "sorted_names", "squeeze_spaces", "wall_clock", "weekday",
+    "present_text", "squeeze_spaces", "wall_clock", "weekday",
     "whole_minutes", "whole_seconds",
 ]

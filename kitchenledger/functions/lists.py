@@ -16,7 +16,6 @@ def effective_recipe(recipe: Column, exclusions: Column, extras: Column) -> Colu
     return F.concat(kept, extras)
 
 
-def sorted_names(names: Column) -> Column:
-    """Names sorted ignoring case, ties by exact text."""
-    keyed = F.transform(names, lambda n: F.struct(F.lower(n).alias("k"), n.alias("n")))
-    return F.transform(F.array_sort(keyed), lambda s: s["n"])
+def has_change(exclusions: Column, extras: Column) -> Column:
+    """True when a cleaned line excludes or adds at least one ingredient."""
+    return (F.size(exclusions) > 0) | (F.size(extras) > 0)

@@ -12,15 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kitchenledger.functions.lists import has_change
 from kitchenledger.functions.time import hour_label, weekday
 from kitchenledger.operators.cleaning import delivered_lines
 from kitchenledger.operators.lookup import bounded_broadcast
 
 
-def _changed(lines_exclusions: str = "exclusions", lines_extras: str = "extras"):
-    return (F.size(lines_exclusions) > 0) | (F.size(lines_extras) > 0)
-
-
 def items_ordered(lines: DataFrame) -> DataFrame:
     """Every order line counted, whatever its delivery status."""
     return lines.agg(F.count(F.lit(1)).alias("n_items"))
@@ -62,7 +59,7 @@ def largest_order(lines: DataFrame, delivered: DataFrame) -> DataFrame:
 
 def customer_change_counts(lines: DataFrame, delivered: DataFrame) -> DataFrame:
     """Delivered lines per customer with no change and with at least one change."""
-    changed = _changed()
+    changed = has_change(F.col("exclusions"), F.col("extras"))
     return delivered_lines(lines, delivered).groupBy("customer_id").agg(
         F.count_if(~changed).alias("n_unchanged"),
         F.count_if(changed).alias("n_changed"))

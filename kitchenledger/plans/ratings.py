@@ -117,11 +117,6 @@ def derive_ratings(lines: DataFrame, clean_deliveries: DataFrame) -> DataFrame:
                 F.when(F.col("cancelled"), 1).otherwise(5).alias("rating"))
 
 
-REPORT_COLUMNS = ["customer_id", "order_id", "courier_id", "rating", "order_time",
-                  "pickup_time", "prep_minutes", "summed_minutes", "duration_min", "kmh",
-                  "n_items"]
-
-
 def _report(facts: DataFrame, rated: DataFrame) -> DataFrame:
     return facts.join(rated, ["order_id", "courier_id"]).select(
         "customer_id", "order_id", "courier_id", "rating", "order_time", "pickup_time",

@@ -14,6 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kitchenledger.functions.lists import has_change
 from kitchenledger.functions.money import line_price
 from kitchenledger.operators.cleaning import courier_registry, delivered_lines
 from kitchenledger.operators.lookup import bounded_broadcast
@@ -62,7 +63,7 @@ def courier_scorecard(couriers: DataFrame, clean: DataFrame, lines: DataFrame,
 
 def customer_summary(lines: DataFrame, delivered: DataFrame) -> DataFrame:
     """Orders, items, delivered and changed items, spend and order span per customer."""
-    changed = (F.size("exclusions") > 0) | (F.size("extras") > 0)
+    changed = has_change(F.col("exclusions"), F.col("extras"))
     per_order = lines.groupBy("order_id", "customer_id").agg(
         F.count(F.lit(1)).alias("n_items"),
         F.count_if(changed).alias("n_changed"),

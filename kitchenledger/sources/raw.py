@@ -21,18 +21,3 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw export with its declared schema."""
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_location(root, name))
 
-
-class RawTables:
-    """The seven raw exports under one root, read on first use."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
-        self._root = root
-        self._frames: dict[str, DataFrame] = {}
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name not in RAW_SCHEMAS:
-            raise AttributeError(name)
-        if name not in self._frames:
-            self._frames[name] = read_raw(self._spark, self._root, name)
-        return self._frames[name]

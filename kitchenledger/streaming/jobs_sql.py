@@ -7,7 +7,7 @@ tables ends, so these are batch statements.
 from __future__ import annotations
 
 from kitchenledger.plans.base_sql import CLEAN_DELIVERIES_CTE, DELIVERED_LINES_CTE
-from kitchenledger.plans.ingredients_sql import CLEAN_DELIVERIES
+from kitchenledger.operators.cleaning_sql import CLEAN_DELIVERIES
 from kitchenledger.plans.ratings_sql import RECORD_RATINGS
 
 STREAM_ORDER_VOLUME_WINDOWS = """

@@ -17,7 +17,8 @@ def _checks():
     found = []
     modules = [f"kitchenledger.plans.{m.name}" for m in pkgutil.iter_modules(plans.__path__)
                if m.name.endswith("_sql") and m.name != "base_sql"]
-    for name in modules + ["kitchenledger.streaming.jobs_sql"]:
+    extra = ["kitchenledger.operators.cleaning_sql", "kitchenledger.streaming.jobs_sql"]
+    for name in modules + extra:
         module = importlib.import_module(name)
         for name, sql in vars(module).items():
             if name.isupper() and isinstance(sql, str) and hasattr(jobs, name.lower()):
