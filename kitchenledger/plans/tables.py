@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from kitchenledger.sources.catalog import overwrite_table
+from kitchenledger.sources.catalog import overwrite_bucketed, overwrite_table
 from kitchenledger.sources.raw import read_raw, table_location
 from kitchenledger.sources.schemas import RAW_SCHEMAS
 
@@ -29,18 +29,33 @@ def check_export_schema(spark: SparkSession, root: str, name: str) -> None:
                 f"stored {found.simpleString() if found else 'absent'}")
 
 
-def load_raw_tables(spark: SparkSession, root: str, database: str) -> DataFrame:
+# Order-grain tables are bucketed on the order id, so jobs over the loaded
+# tables join lines, deliveries and ratings without shuffling them.
+BUCKET_KEYS = {"order_lines": "order_id", "deliveries": "order_id", "ratings": "order_id"}
+
+
+def load_raw_tables(spark: SparkSession, root: str, database: str,
+                    buckets: int | None = None) -> DataFrame:
     """Write each raw export as a table of the same name, replacing earlier contents.
 
-    Rows are kept exactly as read. Returns one row per table with the number
-    of rows written, which is checked against the number read.
+    Rows are kept exactly as read. Order lines, deliveries and ratings are
+    bucketed by ``order_id`` into ``buckets`` buckets (default: the session's
+    shuffle partition count). Returns one row per table with the number of
+    rows written, which is checked against the number read.
     """
+    if buckets is None:
+        setting = spark.conf.get("spark.sql.shuffle.partitions")
+        buckets = int(setting) if setting.isdigit() else 200
     for name in RAW_SCHEMAS:
         check_export_schema(spark, root, name)
     counts = []
     for name in RAW_SCHEMAS:
         source = read_raw(spark, root, name)
-        written = overwrite_table(source, name, database).count()
+        if name in BUCKET_KEYS:
+            table = overwrite_bucketed(source, name, BUCKET_KEYS[name], buckets, database)
+        else:
+            table = overwrite_table(source, name, database)
+        written = table.count()
         read = source.count()
         if written != read:
             raise RuntimeError(f"{name}: read {read} rows but wrote {written}")

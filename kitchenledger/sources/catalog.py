@@ -84,6 +84,29 @@ def overwrite_table(df: DataFrame, name: str, database: str = DEFAULT_DATABASE)
     return spark.table(full)
 
 
+def overwrite_bucketed(df: DataFrame, name: str, key: str, buckets: int,
+                       database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Replace table ``name`` with ``df`` stored in ``buckets`` buckets by ``key``.
+
+    Tables bucketed (and sorted) on the same key with the same bucket count
+    join and aggregate on that key without a shuffle: each bucket file is
+    already one hash partition.
+    """
+    spark = df.sparkSession
+    ensure_database(spark, database)
+    full = qualified(name, database)
+    spark.sql(f"DROP TABLE IF EXISTS {full}")
+    df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key) \
+        .option("path", table_path(spark, name, database)).saveAsTable(full)
+    spark.catalog.refreshTable(full)
+    return spark.table(full)
+
+
+def read_loaded(spark: SparkSession, name: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Read a table written by ``load_raw_tables`` (or any catalog table) by name."""
+    return spark.table(qualified(name, database))
+
+
 def append_table(df: DataFrame, name: str, database: str = DEFAULT_DATABASE) -> None:
     """Append ``df`` to table ``name``, creating the table on first use."""
     spark = df.sparkSession

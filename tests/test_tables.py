@@ -107,3 +107,24 @@ def test_cleaned_tables_leave_raw_exports_alone(spark, scratch):
     jobs.clean_deliveries(spark, root)
     assert read_raw(spark, root, "deliveries").collect() == before
     assert spark.table(qualified("clean_deliveries", dataset_database(root))).count() == 10
+
+
+def test_loaded_tables_join_without_shuffling_lines(spark, scratch):
+    import contextlib
+    import io
+
+    from kitchenledger.operators.cleaning import clean_order_lines, delivered_orders
+    from kitchenledger.plans.orders import delivered_per_product
+    from kitchenledger.sources.catalog import read_loaded
+
+    root = write_exports(scratch)
+    db = dataset_database(root)
+    tables.load_raw_tables(spark, root, db, buckets=4)
+    lines = clean_order_lines(read_loaded(spark, "order_lines", db))
+    delivered = delivered_orders(read_loaded(spark, "deliveries", db))
+    result = delivered_per_product(lines, delivered)
+    assert {r.product_id: r.n_items for r in result.collect()} == {1: 9, 2: 3}
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        result.explain()
+    assert "hashpartitioning(order_id" not in out.getvalue()
