@@ -91,6 +91,15 @@ def top_customers(spark: SparkSession, root: str) -> DataFrame:
     return orders.top_customers(_lines(spark, root), _delivered(spark, root))
 
 
+def cancellation_rate_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return orders.cancellation_rate_by_hour(read_raw(spark, root, "order_lines"),
+                                            _clean_deliveries(spark, root))
+
+
+def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return orders.customer_cohorts(read_raw(spark, root, "order_lines"))
+
+
 # Courier and customer experience
 
 def _clean_deliveries(spark: SparkSession, root: str) -> DataFrame:

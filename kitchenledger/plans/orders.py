@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitchenledger.functions.lists import has_change
-from kitchenledger.functions.time import hour_label, weekday
+from kitchenledger.functions.time import hour_label, period_start, weekday
 from kitchenledger.operators.cleaning import delivered_lines
 from kitchenledger.operators.lookup import bounded_broadcast
+from kitchenledger.operators.orders import order_totals
 
 
 def items_ordered(lines: DataFrame) -> DataFrame:
@@ -124,3 +125,32 @@ def top_customers(lines: DataFrame, delivered: DataFrame, k: int = 10) -> DataFr
     # The ranking window runs over the k rows left after the limit.
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "customer_id", "n_items", "n_orders")
+
+
+def cancellation_rate_by_hour(lines: DataFrame, clean: DataFrame) -> DataFrame:
+    """Share of dispatched orders cancelled, by hour of day the order was placed.
+
+    An order's hour is that of its earliest line; orders without lines or
+    without a delivery row are left out. ``clean`` is ``clean_deliveries``.
+    """
+    placed = order_totals(lines).select("order_id", F.hour("order_time").alias("hour"))
+    status = clean.select("order_id", "cancelled")
+    return placed.join(status, "order_id").groupBy("hour").agg(
+        F.count(F.lit(1)).alias("n_dispatched"),
+        F.count_if(F.col("cancelled")).alias("n_cancelled")) \
+        .withColumn("cancel_pct", F.col("n_cancelled") * 100.0 / F.col("n_dispatched"))
+
+
+def customer_cohorts(lines: DataFrame) -> DataFrame:
+    """Customers by the seven-day period of their first order, with how many came back.
+
+    A repeat customer placed at least two distinct orders; ``avg_orders`` is
+    the mean number of distinct orders per customer of the cohort.
+    """
+    per_customer = lines.groupBy("customer_id").agg(
+        F.min("order_time").alias("first_time"),
+        F.count_distinct("order_id").alias("n_orders"))
+    return per_customer.groupBy(period_start(F.to_date("first_time")).alias("cohort_week")).agg(
+        F.count(F.lit(1)).alias("n_customers"),
+        F.count_if(F.col("n_orders") >= 2).alias("n_repeat_customers"),
+        F.avg("n_orders").alias("avg_orders"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from kitchenledger.plans.base_sql import DELIVERED_CTE, DELIVERED_LINES_CTE
+from kitchenledger.plans.base_sql import CLEAN_DELIVERIES_CTE, DELIVERED_CTE, DELIVERED_LINES_CTE
 
 ITEMS_ORDERED = "SELECT count(*) AS n_items FROM order_lines"
 
@@ -63,3 +63,20 @@ FROM (SELECT customer_id, count(*) AS n_items, count(DISTINCT order_id) AS n_ord
       FROM delivered_lines GROUP BY customer_id)
 ORDER BY n_items DESC, customer_id LIMIT 10"""
 
+
+CANCELLATION_RATE_BY_HOUR = f"""WITH {CLEAN_DELIVERIES_CTE},
+o AS (SELECT order_id, hour(min(order_time)) AS hour FROM order_lines GROUP BY order_id)
+SELECT CAST(o.hour AS INTEGER) AS hour, count(*) AS n_dispatched,
+       count(*) FILTER (WHERE d.cancelled) AS n_cancelled,
+       100.0 * count(*) FILTER (WHERE d.cancelled) / count(*) AS cancel_pct
+FROM o JOIN clean_deliveries d ON d.order_id = o.order_id GROUP BY o.hour"""
+
+CUSTOMER_COHORTS = """
+WITH c AS (SELECT customer_id, CAST(min(order_time) AS DATE) AS first_day,
+                  count(DISTINCT order_id) AS n_orders
+           FROM order_lines GROUP BY customer_id)
+SELECT CAST(DATE '2021-01-01' + CAST(7 * floor((first_day - DATE '2021-01-01') / 7.0) AS INTEGER) AS DATE)
+         AS cohort_week,
+       count(*) AS n_customers, count(*) FILTER (WHERE n_orders >= 2) AS n_repeat_customers,
+       avg(n_orders) AS avg_orders
+FROM c GROUP BY 1"""
