@@ -1,4 +1,4 @@
-"""Joins against small reference tables.
+"""Joins against small lookup tables.
 
 A side is broadcast only after its row count is checked against a bound; a
 larger side is left to the planner, which shuffles both sides (or broadcasts
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest reference table, in rows, that is broadcast to every task. Menu rows
+# Largest lookup table, in rows, that is broadcast to every task. Menu rows
 # are an id and a short name, so the bound keeps a broadcast near 10 MB.
 BROADCAST_ROW_BOUND = 100_000
 

@@ -1,6 +1,6 @@
 """Ingredient analyses: recipes, popular modifiers, line labels and stock usage.
 
-Menu tables (products, recipes, ingredients) are reference data joined with a
+Menu tables (products, recipes, ingredients) are lookup data joined with a
 checked broadcast. The line-level functions take the *raw* order lines: their
 values are built once per distinct raw signature (see ``operators.signatures``)
 and joined back, and usage totals are counted per signature and weighted by

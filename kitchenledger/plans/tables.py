@@ -14,16 +14,29 @@ class SchemaMismatch(ValueError):
     """An export's columns cannot be read as the declared types."""
 
 
+# Stored types the Parquet reader widens losslessly to each declared type.
+_WIDENS_TO = {
+    T.LongType(): (T.IntegerType(), T.ShortType(), T.ByteType()),
+    T.IntegerType(): (T.ShortType(), T.ByteType()),
+    T.DoubleType(): (T.FloatType(),),
+}
+
+
+def _readable_as(stored: T.DataType, declared: T.DataType) -> bool:
+    return stored == declared or stored in _WIDENS_TO.get(declared, ())
+
+
 def check_export_schema(spark: SparkSession, root: str, name: str) -> None:
-    """Fail unless every declared column of ``name`` is stored with the declared type.
+    """Fail unless every declared column of ``name`` is stored in a type readable as declared.
 
-    Only file footers are read, so a bad export is refused before any table
-    is touched.
+    Only file footers are consulted, and only to compare with the declared
+    schema, so a bad export is refused before any table is touched; the data
+    itself is always read with the declared schema.
     """
     stored = {f.name: f.dataType for f in spark.read.parquet(table_location(root, name)).schema}
     for field in RAW_SCHEMAS[name]:
         found = stored.get(field.name)
-        if found is None or found != field.dataType:
+        if found is None or not _readable_as(found, field.dataType):
             raise SchemaMismatch(
                 f"{name}.{field.name}: declared {field.dataType.simpleString()}, "
                 f"stored {found.simpleString() if found else 'absent'}")

@@ -2,7 +2,7 @@
 
 Each job reads its tables as streams with declared schemas, keeps its state
 in the state store under its checkpoint, and writes to a sink that survives
-a restart without counting twice. No watermark is set: the contracts keep
+a restart without counting twice. No watermark is set: these jobs keep
 every late row, so state is kept for every key seen (orders, windows,
 couriers); the state store spreads it over partitions by key. ``run_*``
 functions drive a job until the available input is consumed and return the

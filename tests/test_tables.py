@@ -128,3 +128,14 @@ def test_loaded_tables_join_without_shuffling_lines(spark, scratch):
     with contextlib.redirect_stdout(out):
         result.explain()
     assert "hashpartitioning(order_id" not in out.getvalue()
+
+
+def test_load_raw_tables_accepts_lossless_widening(spark, scratch):
+    root = write_exports(scratch)
+    # Made-up export whose ids are stored as 32-bit integers.
+    narrow = pa.table({"courier_id": pa.array([1, 2], type=pa.int32()),
+                       "registration_date": pa.array([dt.date(2021, 1, 1), None])})
+    pq.write_table(narrow, os.path.join(root, "couriers.parquet"))
+    counts = {r.table_name: r.n_rows for r in jobs.load_raw_tables(spark, root).collect()}
+    assert counts["couriers"] == 2
+    assert [r.courier_id for r in jobs.courier_registry(spark, root).orderBy("courier_id").collect()] == [1, 2]
