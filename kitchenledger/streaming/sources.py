@@ -13,7 +13,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kitchenledger.sources.catalog import table_path
 from kitchenledger.session import checkpoint_path
 from kitchenledger.sources.schemas import RAW_SCHEMAS
 
@@ -30,9 +29,14 @@ def stream_table(spark: SparkSession, root: str, name: str,
 
 
 def stream_paths(spark: SparkSession, database: str, job: str) -> tuple[str, str]:
-    """Output folder and checkpoint folder of one streaming job."""
-    return (table_path(spark, job, database),
-            checkpoint_path(spark, "streams", database, job))
+    """Output folder and checkpoint folder of one streaming job.
+
+    Both sit side by side in the shared checkpoint folder, so a job's output
+    and the record of what it has consumed are kept, moved or removed
+    together and can never disagree.
+    """
+    base = checkpoint_path(spark, "streams", database, job)
+    return f"{base}/output", f"{base}/checkpoint"
 
 
 def overwrite_each_batch(path: str) -> Callable[[DataFrame, int], None]:
