@@ -1,6 +1,7 @@
 """Every analysis that has a DuckDB statement of its result is compared with it."""
 
 import importlib
+import os
 import pkgutil
 
 import pytest
@@ -29,7 +30,11 @@ def _checks():
 CHECKS = _checks()
 
 
-@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+# Set CHECK_DATA_SETS (comma-separated) to compare on other data sets, e.g. sf0.01.
+DATA_SETS = os.environ.get("CHECK_DATA_SETS", "sf0.001,odd").split(",")
+
+
+@pytest.mark.parametrize("data", DATA_SETS)
 @pytest.mark.parametrize("name,sql", CHECKS, ids=[c[0] for c in CHECKS])
 def test_matches_sql(spark, name, sql, data):
     root = data_root(data)
