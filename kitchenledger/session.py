@@ -39,13 +39,13 @@ def warehouse_root(spark: SparkSession) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    When the session names none, a folder inside the warehouse is used and set
-    on the session, so checkpoints land in storage the whole cluster shares.
+    When the session names none, a folder inside the warehouse is used, so
+    checkpoints land in storage the whole cluster shares. The folder is also
+    made the context's checkpoint folder if it has none, for ``checkpoint()``.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = _join(warehouse_root(spark), "_checkpoints")
-        spark.conf.set("spark.checkpoint.dir", root)
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
