@@ -47,7 +47,8 @@ def deliveries_per_courier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delivered_per_product(spark: SparkSession, root: str) -> DataFrame:
-    return orders.delivered_per_product(_lines(spark, root), _delivered(spark, root))
+    return orders.delivered_per_product(read_raw(spark, root, "order_lines"),
+                                        _delivered(spark, root))
 
 
 def customer_product_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -56,7 +57,7 @@ def customer_product_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def largest_order(spark: SparkSession, root: str) -> DataFrame:
-    return orders.largest_order(_lines(spark, root), _delivered(spark, root))
+    return orders.largest_order(read_raw(spark, root, "order_lines"), _delivered(spark, root))
 
 
 def customer_change_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -88,7 +89,7 @@ def hour_weekday_grid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_customers(spark: SparkSession, root: str) -> DataFrame:
-    return orders.top_customers(_lines(spark, root), _delivered(spark, root))
+    return orders.top_customers(read_raw(spark, root, "order_lines"), _delivered(spark, root))
 
 
 def cancellation_rate_by_hour(spark: SparkSession, root: str) -> DataFrame:
@@ -111,7 +112,8 @@ def weekly_signups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prep_time_per_order(spark: SparkSession, root: str) -> DataFrame:
-    return couriers.prep_time_per_order(read_raw(spark, root, "order_lines"), _delivered(spark, root))
+    return couriers.prep_time_per_order(read_raw(spark, root, "order_lines"),
+                                        _delivered(spark, root))
 
 
 def prep_time_by_size(spark: SparkSession, root: str) -> DataFrame:
