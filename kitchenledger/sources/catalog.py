@@ -59,7 +59,7 @@ def ensure_table(spark: SparkSession, name: str, schema: T.StructType,
     """Register table ``name`` over its location, creating it empty if absent."""
     ensure_database(spark, database)
     full = qualified(name, database)
-    if not spark.catalog.tableExists(name, database):
+    if not spark.catalog.tableExists(f"{database}.{name}"):
         path = table_path(spark, name, database)
         if _path_has_data(spark, path):
             spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet",
