@@ -1,7 +1,9 @@
 """Order volume analyses.
 
-Inputs are cleaned frames: ``lines`` from ``clean_order_lines`` and
-``delivered`` from ``delivered_orders``. Counts are over order lines, where
+``lines`` are order lines, raw or cleaned; the functions that read the
+modifier lists (``customer_change_counts``, ``delivered_with_both_changes``)
+need lines cleaned by ``clean_order_lines``. ``delivered`` comes from
+``delivered_orders``. Counts are over order lines, where
 identical lines are separate items. Grouped counts aggregate partially before
 their shuffle, so a customer or hour holding a large share of the lines costs
 one partial row per task, not a hot reducer.
