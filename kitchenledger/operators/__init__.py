@@ -1,0 +1 @@
+"""Reusable DataFrame steps: cleaning, delivered lines, order facts, lookups, rounding."""

@@ -1,0 +1 @@
+"""The analyses, one function per question, from DataFrames to DataFrames."""

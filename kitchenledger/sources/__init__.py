@@ -1,0 +1 @@
+"""Declared schemas, raw export readers and catalog tables."""
