@@ -73,3 +73,10 @@ def add_columns(df: DataFrame, column: str, added: StructType,
 
     fields = [StructField(f.name, f.dataType, True) for f in carried.schema] + list(added)
     return given.mapInArrow(run, StructType(fields))
+
+
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All code points of an array of texts in one run, and the length of each text; null texts are empty."""
+    rows = [text or "" for text in texts.to_pylist()]
+    flat = np.frombuffer("".join(rows).encode("utf-32-le", "surrogatepass"), np.uint32)
+    return flat, np.fromiter(map(len, rows), np.int64, len(rows))

@@ -12,6 +12,7 @@ table. Every word has exactly one path, which is its encoding.
 from __future__ import annotations
 
 import json
+import os
 import unicodedata
 from functools import lru_cache
 
@@ -193,6 +194,12 @@ def compiled(spec: str) -> Automaton:
     return Automaton(spec)
 
 
+def read_vocabulary(path: str | None = None) -> str:
+    """The text of a vocabulary file; by default the word vocabulary in the folder that TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
 def encode_texts(docs: DataFrame, spec: str, column: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Add ``token_ids`` and ``decoded``, the text that the ids decode to.
 

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kitchenledger.llm import bpe, quality_rules
+from kitchenledger.llm import bpe, decontamination, language_id, near_duplicates, pii, quality_rules, warc
 from kitchenledger.session import checkpoint_root
 
 
@@ -27,11 +26,34 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    with open(path, encoding="utf-8") as file:
-        return bpe.encoding_digests(read_table(spark, root, "documents"), file.read())
+    return bpe.encoding_digests(read_table(spark, root, "documents"), bpe.read_vocabulary(tokenizer))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts and quality verdict of every document."""
     return quality_rules.quality_verdicts(read_table(spark, root, "documents"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of them."""
+    return language_id.held_out_languages(read_table(spark, root, "documents"))
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as it is found in web archives written from the pages."""
+    return warc.archive_round_trip(read_table(spark, root, "pages"), checkpoint_root(spark))
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data found in every document."""
+    return pii.personal_data_report(read_table(spark, root, "documents"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate class and number of links of every document."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items found in the documents."""
+    return decontamination.leaked_items(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

@@ -112,3 +112,9 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     measured = quality_features(docs.select("doc_id", "lang", "source", "text")).drop("text").checkpoint()
     return judge(measured, adaptive_cutoffs(measured)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def keep_usual(docs: DataFrame) -> DataFrame:
+    """Keep the documents that pass the rules, with their columns as they are."""
+    features = quality_features(docs)
+    return judge(features, adaptive_cutoffs(features)).where("kept").select(*[F.col(f"`{c}`") for c in docs.columns])
