@@ -13,14 +13,19 @@ from kitchenledger.session import checkpoint_root
 PACKAGE_HOME = str(Path(__file__).resolve().parents[2])
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One Parquet table under ``root``.
+def ready(spark: SparkSession) -> str:
+    """Ready a session for the text jobs and return its checkpoint folder.
 
-    Also readies the session: lineage cuts get a folder if it names none, and
-    Python workers find this package where the calling process has it.
+    Lineage cuts get a folder if the session names none, and Python workers
+    find this package where the calling process has it.
     """
-    checkpoint_root(spark)
     spark.sparkContext.environment.setdefault("PYTHONPATH", PACKAGE_HOME)
+    return checkpoint_root(spark)
+
+
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One Parquet table under ``root``."""
+    ready(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
@@ -41,7 +46,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def page_archives(spark: SparkSession, root: str) -> DataFrame:
     """Every page as it is found in web archives written from the pages."""
-    return warc.archive_round_trip(read_table(spark, root, "pages"), checkpoint_root(spark))
+    return warc.archive_round_trip(read_table(spark, root, "pages"), ready(spark))
 
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
