@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -34,7 +35,7 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 8 << 20) -> Iter
     """Cut a batch into runs of rows whose ``column`` holds about ``max_bytes`` at most."""
     start = 0
     if batch.num_rows:
-        sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0)
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
         filled = np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64))
         while start < batch.num_rows:
             before = filled[start - 1] if start else 0
