@@ -72,7 +72,8 @@ def record_text(page: Column, is_copy: Column) -> Column:
         F.lit(LINE_END), block)
 
 
-def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, records_per_file: int = 2000) -> None:
+def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, records_per_file: int = 2000,
+                   compression: str = "gzip") -> None:
     """Write one record per row of ``pages`` (page_id, url, html) to WARC files in the folder ``path``.
 
     A null html is an empty payload. Equal payloads are stored once, with the
@@ -80,7 +81,8 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, records_pe
     """
     records = with_originals(pages, least_bytes)
     (records.select(record_text(F.col("page_id"), F.col("refers_to").isNotNull()).alias("value"))
-     .write.option("lineSep", RECORD_END).option("maxRecordsPerFile", records_per_file).text(path))
+     .write.option("lineSep", RECORD_END).option("maxRecordsPerFile", records_per_file)
+     .option("compression", compression).text(path))
 
 
 def parse_record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | None:
@@ -108,33 +110,37 @@ def parse_record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | No
     return headers, block, stop + 4
 
 
-def inflate(data: bytes, at: int) -> tuple[bytes, int] | None:
-    """The content and end of a whole gzip member that starts here, else None."""
-    member = zlib.decompressobj(31)
-    try:
-        content = member.decompress(memoryview(data)[at:])
-    except zlib.error:
-        return None
-    return (content, len(data) - len(member.unused_data)) if member.eof else None
+def inflate(data: bytes, at: int, step: int = 1 << 14) -> tuple[bytes, int]:
+    """The content and end of the gzip member that starts here; of a damaged one, what comes before the damage."""
+    member, parts = zlib.decompressobj(31), []
+    for start in range(at, len(data), step):
+        try:
+            parts.append(member.decompress(data[start:start + step]))
+        except zlib.error:
+            return b"".join(parts), start
+        if member.eof:
+            return b"".join(parts), min(start + step, len(data)) - len(member.unused_data)
+    return b"".join(parts), len(data)
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes]]:
     """Every intact record as (start, end, headers, block), and every gap between them with headers None.
 
-    Records may be plain or in gzip members. After a failed check the search
-    goes on at the next version line or member, from the byte after the failure.
+    Records may be plain or in gzip members, whose positions then stand for what
+    they hold. After a failed check the search goes on at the next version line
+    or member, from the byte after the failure.
     """
     at, lost = 0, 0
     while at < len(data):
         if data.startswith(GZIP, at):
-            found = inflate(data, at)
-            inner = [*salvage(found[0])] if found else []
+            content, end = inflate(data, at)
+            inner = [*salvage(content)]
             if any(headers is not None for _, _, headers, _ in inner):
                 if lost < at:
                     yield lost, at, None, b""
                 for _, _, headers, block in inner:
-                    yield at, found[1], headers, block
-                at = lost = found[1]
+                    yield at, end, headers, block
+                at = lost = end
                 continue
         elif record := parse_record(data, at):
             if lost < at:
