@@ -6,7 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kitchenledger.llm import bpe, decontamination, language_id, near_duplicates, pii, quality_rules, warc
+from kitchenledger.llm import bpe, class_model, decontamination, language_id, near_duplicates, pii, quality_model, quality_rules, warc
 from kitchenledger.session import checkpoint_root
 
 
@@ -62,3 +62,13 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items found in the documents."""
     return decontamination.leaked_items(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probabilities of every document under a class-based language model."""
+    return class_model.held_out_scores(read_table(spark, root, "documents"))
+
+
+def trusted_likeness(spark: SparkSession, root: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted text, and whether it is kept."""
+    return quality_model.classify(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
