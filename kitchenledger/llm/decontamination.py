@@ -102,13 +102,13 @@ class Benchmark:
 
     def hashes(self, flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """One hash per table and window of the places sampled from the window's embeddings."""
-        padded = np.concatenate([flat, np.zeros(1, np.uint32)])
+        padded = np.concatenate([flat, np.zeros(1, np.uint32)])  # past the end all places read the last one
         plan, found = self.plan, []
         for walk in range(plan.walks):
             ahead = np.zeros(len(starts), np.int64)
             out = np.empty((3 * int(sizes.max(initial=0)), len(starts)), np.uint32)
             for step in range(len(out)):
-                letter = padded[np.where(ahead < sizes, starts + ahead, len(flat))]
+                letter = padded[np.where(ahead < sizes, np.minimum(starts + ahead, len(flat)), len(flat))]
                 out[step] = letter
                 ahead += (letter * self.factors[walk, step] + self.shifts[walk, step]) >> np.uint32(31)
             for table in range(plan.tables):
