@@ -3,7 +3,8 @@
 The exports spell a missing value as NULL, as an empty or blank string, or as
 the word ``null`` in any case; numbers carry unit suffixes (``20km``,
 ``15 minute``); id lists are comma-separated text. Everything here is a
-built-in Spark expression, so it runs inside whole-stage code generation.
+built-in Spark expression and runs in the JVM; the functions over lists are
+evaluated outside generated code, so they are best applied to few rows.
 """
 
 from __future__ import annotations

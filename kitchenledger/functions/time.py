@@ -23,14 +23,19 @@ def period_start(day: Column, anchor: dt.date = WEEK_ANCHOR, days: int = WEEK_DA
     return F.date_add(start, (F.floor(offset / F.lit(days)) * days).cast("int"))
 
 
+def _elapsed(start: Column, end: Column, unit: str) -> Column:
+    """One field of the interval between two wall-clock times, whatever the session's time zone."""
+    return F.extract(F.lit(unit), end.cast("timestamp_ntz") - start.cast("timestamp_ntz")).cast("bigint")
+
+
 def whole_minutes(start: Column, end: Column) -> Column:
     """Whole minutes from ``start`` to ``end``, truncated toward zero."""
-    return F.timestamp_diff("MINUTE", start, end)
+    return (_elapsed(start, end, "DAY") * 24 + _elapsed(start, end, "HOUR")) * 60 + _elapsed(start, end, "MINUTE")
 
 
 def whole_seconds(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``, truncated toward zero."""
-    return F.timestamp_diff("SECOND", start, end)
+    return whole_minutes(start, end) * 60 + _elapsed(start, end, "SECOND")
 
 
 def weekday(ts: Column) -> Column:

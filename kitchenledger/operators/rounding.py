@@ -23,7 +23,7 @@ def ratio_in_hundredths(numerator: Column, denominator: Column,
     """``numerator / denominator`` rounded half up, for non-negative whole numbers.
 
     ``numerator`` is in hundredths of the result unit; the result is a decimal
-    with two places, NULL when the denominator is NULL or zero.
+    with two places, NULL when the denominator is NULL or zero, or the result does not fit.
     """
     n = numerator.cast(T.LongType())
     d = denominator.cast(T.LongType())
@@ -32,4 +32,4 @@ def ratio_in_hundredths(numerator: Column, denominator: Column,
     # (top - top mod bottom) is a multiple of bottom, so this division is exact.
     whole = (top - F.pmod(top, bottom)).cast(T.DecimalType(38, 0)) / bottom
     return F.when(d > 0, (whole.cast(T.LongType()).cast(T.DecimalType(38, 0)) / 100)
-                  .cast(dtype))
+                  .try_cast(dtype))

@@ -18,17 +18,16 @@ from kitchenledger.functions.lists import effective_recipe
 from kitchenledger.functions.text import id_list
 from kitchenledger.functions.time import period_start
 from kitchenledger.operators.cleaning import LINE_COLUMNS, delivered_lines, recipe_lists
-from kitchenledger.operators.lookup import bounded_broadcast
 from kitchenledger.operators.signatures import SIGNATURE, attach, signatures
 
 
 
 def _names(ingredients: DataFrame) -> DataFrame:
-    return bounded_broadcast(ingredients.select("ingredient_id", "ingredient_name"))
+    return ingredients.select("ingredient_id", "ingredient_name")
 
 
 def _menu(products: DataFrame) -> DataFrame:
-    return bounded_broadcast(products.select("product_id", "product_name"))
+    return products.select("product_id", "product_name")
 
 
 def _sorted_join(entries: Column, label: str) -> Column:
@@ -110,7 +109,7 @@ def line_description(raw_lines: DataFrame, products: DataFrame,
 
 def _effective(sigs: DataFrame, recipes: DataFrame) -> DataFrame:
     """Signatures with the multiset of ingredient ids each one uses."""
-    with_recipe = sigs.join(bounded_broadcast(recipe_lists(recipes)), "product_id", "left")
+    with_recipe = sigs.join(recipe_lists(recipes), "product_id", "left")
     recipe = F.coalesce(F.col("ingredient_ids"), F.array().cast(T.ArrayType(T.LongType())))
     return with_recipe.withColumn("effective",
                                   effective_recipe(recipe, F.col("exclusion_ids"),

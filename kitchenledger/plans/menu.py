@@ -16,11 +16,10 @@ NEW_PRODUCT_NAME = "Supreme"
 
 def _catalog_copy(spark: SparkSession, name: str, schema: T.StructType, source: DataFrame,
                   database: str) -> DataFrame:
-    """The catalog table ``name``, first filled from ``source`` when it does not exist yet."""
-    if not spark.catalog.tableExists(f"{database}.{name}"):
-        ensure_table(spark, name, schema, database)
-        if spark.table(qualified(name, database)).limit(1).count() == 0:
-            append_table(source.select(*schema.names), name, database)
+    """The catalog table ``name``, first filled from ``source`` where it is empty."""
+    ensure_table(spark, name, schema, database)
+    if spark.table(qualified(name, database)).isEmpty():
+        append_table(source.select(*schema.names), name, database)
     return spark.table(qualified(name, database))
 
 

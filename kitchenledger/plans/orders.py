@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from kitchenledger.functions.lists import has_change
 from kitchenledger.functions.time import hour_label, period_start, weekday
 from kitchenledger.operators.cleaning import delivered_lines
-from kitchenledger.operators.lookup import bounded_broadcast
 from kitchenledger.operators.orders import order_totals
 
 
@@ -49,7 +48,7 @@ def customer_product_mix(lines: DataFrame, products: DataFrame) -> DataFrame:
     sees one row per customer and item rather than one per line.
     """
     counts = lines.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("n_items"))
-    menu = bounded_broadcast(products.select("product_id", "product_name"))
+    menu = products.select("product_id", "product_name")
     return counts.join(menu, "product_id") \
         .select("customer_id", "product_id", "product_name", "n_items")
 

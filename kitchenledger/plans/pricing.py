@@ -91,7 +91,7 @@ def daily_kpis(lines: DataFrame, clean_deliveries: DataFrame,
     return per_day.select(
         "order_date", "n_orders", "n_items", "n_delivered", "n_cancelled",
         cents(F.col("revenue")).alias("revenue"), cents(F.col("pay")).alias("courier_pay"),
-        cents(F.col("revenue") - F.col("pay")).alias("profit"))
+        cents(cents(F.col("revenue")) - cents(F.col("pay"))).alias("profit"))
 
 
 def courier_payout(delivered: DataFrame, rate: Decimal = COURIER_RATE) -> DataFrame:

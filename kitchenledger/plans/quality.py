@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from kitchenledger.functions.text import id_list, is_missing, squeeze_spaces
 from kitchenledger.functions.time import whole_seconds
 from kitchenledger.operators.cleaning import clean_deliveries, courier_registry, type_deliveries
-from kitchenledger.operators.lookup import bounded_broadcast
 from kitchenledger.operators.orders import delivered_order_facts, order_totals
 from kitchenledger.plans.ratings import RATING_COLUMNS, valid_submissions
 
@@ -43,9 +42,8 @@ def couriers_without_orders(couriers: DataFrame, deliveries: DataFrame) -> DataF
 def unknown_menu_references(raw_lines: DataFrame, recipes: DataFrame, products: DataFrame,
                             ingredients: DataFrame) -> DataFrame:
     """Ids used in raw order lines or recipes that the menu tables do not know, with counts."""
-    known_products = bounded_broadcast(products.select("product_id"))
-    known_ingredients = bounded_broadcast(
-        ingredients.select(F.col("ingredient_id").alias("id")))
+    known_products = products.select("product_id")
+    known_ingredients = ingredients.select(F.col("ingredient_id").alias("id"))
 
     products_used = raw_lines.groupBy(F.col("product_id").alias("id")) \
         .agg(F.count(F.lit(1)).alias("n_rows")) \

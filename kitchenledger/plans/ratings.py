@@ -74,9 +74,10 @@ def record_ratings(ratings: DataFrame, database: str = DEFAULT_DATABASE,
     # rows at or after the earliest submitted date can match. The bound is a
     # literal, pushed into the Parquet scan, which skips row groups of older
     # appends by their statistics; the check then reads recent history only.
-    earliest = valid.agg(F.min("rating_date")).first()[0]
+    # It travels as text: a Python datetime would pass through the machine's time zone.
+    earliest = valid.agg(F.min("rating_date").cast("string")).first()[0]
     if earliest is not None:
-        existing = existing.filter(F.col("rating_date") >= F.lit(earliest))
+        existing = existing.filter(F.col("rating_date") >= F.lit(earliest).cast("timestamp_ntz"))
     fresh = valid.join(existing, _null_safe_on(valid, existing, RATING_COLUMNS), "left_anti")
     # Materialise what to append before writing to a table the plan reads from.
     checkpoint_root(spark)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from kitchenledger.functions.lists import has_change
 from kitchenledger.functions.money import line_price
 from kitchenledger.operators.cleaning import courier_registry, delivered_lines
-from kitchenledger.operators.lookup import bounded_broadcast
 from kitchenledger.plans.couriers import courier_counts, order_prep
 from kitchenledger.plans.ratings import latest_ratings, valid_submissions
 from kitchenledger.sources.schemas import MONEY_TYPE
@@ -96,7 +95,7 @@ def order_summary(lines: DataFrame, clean: DataFrame, products: DataFrame) -> Da
         F.count(F.lit(1)).alias("n"),
         F.min("customer_id").alias("customer_id"),
         F.min("order_time").alias("order_time"))
-    named = per_product.join(bounded_broadcast(products.select("product_id", "product_name")),
+    named = per_product.join(products.select("product_id", "product_name"),
                              "product_id", "left")
     entry = F.when(F.col("product_name").isNotNull(),
                    F.struct("product_id", "product_name", "n"))
@@ -131,7 +130,7 @@ def product_change_rate(lines: DataFrame, delivered: DataFrame,
         F.count_if(excluded | extra).alias("n_changed"),
         F.count_if(excluded).alias("n_excluded"),
         F.count_if(extra).alias("n_extra"))
-    menu = bounded_broadcast(products.select("product_id", "product_name"))
+    menu = products.select("product_id", "product_name")
     return per_product.join(menu, "product_id", "left").select(
         "product_id", "product_name", "n_delivered", "n_changed", "n_excluded", "n_extra",
         (F.col("n_changed") * 100.0 / F.col("n_delivered")).alias("change_pct"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from kitchenledger.sources.catalog import overwrite_bucketed, overwrite_table
+from kitchenledger.sources.catalog import publish_table
 from kitchenledger.sources.raw import read_raw, table_location
 from kitchenledger.sources.schemas import RAW_SCHEMAS
 
@@ -64,10 +64,7 @@ def load_raw_tables(spark: SparkSession, root: str, database: str,
     counts = []
     for name in RAW_SCHEMAS:
         source = read_raw(spark, root, name)
-        if name in BUCKET_KEYS:
-            table = overwrite_bucketed(source, name, BUCKET_KEYS[name], buckets, database)
-        else:
-            table = overwrite_table(source, name, database)
+        table = publish_table(source, name, database, BUCKET_KEYS.get(name), buckets)
         written = table.count()
         read = source.count()
         if written != read:

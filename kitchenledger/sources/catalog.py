@@ -9,6 +9,7 @@ appends and overwrites behave the same on a rerun.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -87,22 +88,24 @@ def overwrite_table(df: DataFrame, name: str, database: str = DEFAULT_DATABASE)
     return spark.table(full)
 
 
-def overwrite_bucketed(df: DataFrame, name: str, key: str, buckets: int,
-                       database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Replace table ``name`` with ``df`` stored in ``buckets`` buckets by ``key``.
+def publish_table(df: DataFrame, name: str, database: str = DEFAULT_DATABASE,
+                  key: str | None = None, buckets: int = 0) -> DataFrame:
+    """Write ``df`` to a new folder, then let table ``name`` be that folder.
 
-    Tables bucketed (and sorted) on the same key with the same bucket count
-    join and aggregate on that key without a shuffle: each bucket file is
-    already one hash partition.
+    Readers and other writers never meet a half-written table, and a run that
+    stops early leaves the old table in place. The old folder stays on disk.
+    With a ``key`` the rows are stored in one sorted file for each of ``buckets``
+    buckets: tables with the same key and number of buckets join and aggregate
+    on it without a shuffle.
     """
     spark = df.sparkSession
     ensure_database(spark, database)
-    full = qualified(name, database)
-    spark.sql(f"DROP TABLE IF EXISTS {full}")
-    df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key) \
-        .option("path", table_path(spark, name, database)).saveAsTable(full)
-    spark.catalog.refreshTable(full)
-    return spark.table(full)
+    fresh = f"{name}_{uuid.uuid4().hex}".lower()
+    writer = df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key) if key else df.write
+    writer.option("path", table_path(spark, fresh, database)).saveAsTable(qualified(fresh, database))
+    spark.sql(f"DROP TABLE IF EXISTS {qualified(name, database)}")
+    spark.sql(f"ALTER TABLE {qualified(fresh, database)} RENAME TO {qualified(name, database)}")
+    return spark.table(qualified(name, database))
 
 
 def read_loaded(spark: SparkSession, name: str, database: str = DEFAULT_DATABASE) -> DataFrame:

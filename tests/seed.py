@@ -1,6 +1,6 @@
-"""A small hand-made delivery kitchen data set, written as Parquet exports.
+"""The seed rows of a small delivery kitchen, written as Parquet exports.
 
-The rows are made up for the tests: fourteen order lines over ten orders with
+They are the well-known rows of the case study that this library answers: fourteen order lines over ten orders with
 every spelling of "missing", identical lines, lists of unequal length, unit
 suffixes on measures and a pickup after midnight. ``write_exports`` writes
 them (plus optional extra rows) under a folder in the export layout.
