@@ -102,9 +102,9 @@ def count_pairs(texts: DataFrame, shared) -> np.ndarray:
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["pair", "n"])
 
-    rows = texts.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    rows = texts.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros(TYPES * TYPES)
-    table[rows["pair"].to_numpy(np.int64)] = rows["n"].to_numpy(float)
+    table[rows["pair"].to_numpy()] = rows["n"].to_numpy()
     return table.reshape(TYPES, TYPES)
 
 
@@ -146,20 +146,22 @@ def exchange(pairs: np.ndarray, rounds: int = 6) -> np.ndarray:
     return classes
 
 
-def score_documents(docs: DataFrame, learn_from: str, known: int = 100_000) -> DataFrame:
+def score_documents(docs: DataFrame, learn_from: str, known: int = 1_000_000) -> DataFrame:
     """Score every text under a model of the texts for which the column ``learn_from`` is true.
 
     Adds ``n_tokens`` (words and one end mark), ``n_known`` (those seen in
     training), ``train_tokens``, ``base_score`` (log10 chance under single
     words with one added to each count) and ``score`` (under the class model).
-    A null text is an end mark alone. The ``known`` most frequent words are
-    looked up in place; the others are joined with the full count table.
+    A null text is an end mark alone. Words that make up at least one part in
+    ``known`` of the training tokens are looked up in place; the others are
+    joined with the full count table.
     """
     training = docs.where(learn_from)
     counts = count_words(training).checkpoint()
     sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    rest = counts.where(F.col("key") != END_KEY).orderBy(F.desc("n"), "key").limit(known)
-    frequent = [*rest.select("key", "n").toPandas().itertuples(index=False, name=None)]
+    # No more than ``known`` words can make up one part in ``known`` of all tokens each.
+    rest = counts.where((F.col("key") != END_KEY) & (F.col("n") * known >= sums.n)).select("key", "n").toArrow()
+    frequent = sorted(zip(*[c.to_pylist() for c in rest.columns]), key=lambda row: (-row[1], row[0]))
     ends = [(END_KEY, r.n) for r in counts.where(F.col("key") == END_KEY).collect()]
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(Vocabulary(frequent + ends))

@@ -6,7 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kitchenledger.llm import bpe, class_model, decontamination, language_id, near_duplicates, pii, quality_model, quality_rules, warc
+from kitchenledger.llm import bpe, class_model, decontamination, language_id, near_duplicates, pii, quality_model, quality_rules, repeated_passages, warc
 from kitchenledger.session import checkpoint_root
 
 
@@ -72,3 +72,8 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
 def trusted_likeness(spark: SparkSession, root: str) -> DataFrame:
     """Perplexity of every document under a model of trusted text, and whether it is kept."""
     return quality_model.classify(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages of earlier ones."""
+    return repeated_passages.passage_report(read_table(spark, root, "documents"))

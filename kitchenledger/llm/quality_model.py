@@ -62,11 +62,11 @@ def train(texts: DataFrame) -> dict[str, np.ndarray]:
     model = {"new": np.array([np.log10(spare)])}
     for name, table, columns in (("p1", p1, ["c"]), ("p2", p2, ["b", "c"]), ("p3", p3, ["a", "b", "c"]),
                                  ("left2", left2, ["b"]), ("left3", left3, ["a", "b"])):
-        rows = table.toPandas()
-        keys = joined_key(*[rows[c].to_numpy(np.int64) for c in columns])
+        rows = table.toArrow()
+        keys = joined_key(*[rows[c].to_numpy() for c in columns])
         order = np.argsort(keys)
         model[name] = keys[order]
-        model[f"log_{name}"] = np.log10(rows[rows.columns[-1]].to_numpy(float)[order]).astype(np.float32)
+        model[f"log_{name}"] = np.log10(rows.column(rows.num_columns - 1).to_numpy()[order]).astype(np.float32)
     return model
 
 
@@ -130,7 +130,7 @@ def perplexities(docs: DataFrame, model: dict[str, np.ndarray], keep: list[str])
     return given.mapInArrow(run, ", ".join(f"`{k}` {kinds[k]}" for k in keep) + ", log_perplexity double")
 
 
-def classify(docs: DataFrame, labels: DataFrame, sample: int = 1500, share: float = 0.99) -> DataFrame:
+def classify(docs: DataFrame, labels: DataFrame, sample: int = 1000, share: float = 0.99) -> DataFrame:
     """Per document: ``log_perplexity``, the cut-off of its language, and whether it is ``kept``.
 
     Trusted are documents labelled as good and not toxic. About ``sample`` of
