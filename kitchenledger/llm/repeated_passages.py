@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitchenledger.llm.batches import slices, word_hashes
+from kitchenledger.llm.batches import list_array, slices, word_hashes
 
 BLOCK, WINDOW = 7, 13
 BITS, PARTS = 28, 64  # size of the table as a power of two, and the parts it is built in
@@ -87,16 +87,73 @@ def block_table(docs: DataFrame) -> np.ndarray:
     return table.reshape(2, -1)
 
 
-def repeated_starts(docs: DataFrame) -> DataFrame:
-    """Per document the places where thirteen words begin that also begin somewhere in an earlier document."""
+def pack(shares: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
+    """One row for each share, holding its values of every column as bytes.
+
+    The bytes are those of the differences between neighbours, all first bytes
+    before all second ones, which leaves long runs of zeros for the shuffle to
+    compress.
+    """
+    order = np.argsort(shares, kind="stable")
+    share, begins = np.unique(shares[order], return_index=True)
+    cuts = [*begins.tolist(), len(order)]
+    packed = [[np.diff(ordered[a:b], prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes() for a, b in zip(cuts, cuts[1:])]
+              for ordered in (column[order] for column in columns)]
+    return pa.RecordBatch.from_arrays([pa.array(share)] + [pa.array(column, pa.binary()) for column in packed],
+                                      ["share", *map(str, range(len(columns)))])
+
+
+def unpack(rows: list[tuple[bytes, ...]]) -> list[np.ndarray]:
+    """The columns that ``pack`` was given, of all rows together."""
+    return [np.concatenate([np.cumsum(np.frombuffer(cell, np.uint8).reshape(8, -1).T.copy().view(np.int64)) for cell in column])
+            for column in zip(*rows)]
+
+
+def by_share(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The columns of one share after another, from packed rows sorted by share."""
+    current, rows = None, []
+    for batch in batches:
+        for share, *cells in zip(*(column.to_pylist() for column in batch.columns)):
+            if share != current and rows:
+                yield unpack(rows)
+                rows = []
+            current = share
+            rows.append(tuple(cells))
+    if rows:
+        yield unpack(rows)
+
+
+def spread(keys: np.ndarray, shares: int) -> np.ndarray:
+    """The share that each key belongs to."""
+    return ((keys.view(np.uint64) * MIX >> np.uint64(32)) % np.uint64(shares)).astype(np.int64)
+
+
+def after_first(run: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Whether a smaller document id has the same run."""
+    order = np.lexsort((doc, run))
+    begins = np.diff(run[order], prepend=~run[order[:1]]) != 0
+    later = np.empty(len(run), bool)
+    later[order] = doc[order] > doc[order][begins][np.cumsum(begins) - 1]
+    return later
+
+
+def repeated_ranges(docs: DataFrame) -> DataFrame:
+    """Per document the ranges of words, as begin, end, begin, end, covered by thirteen words of an earlier document.
+
+    Runs travel in packed rows, first to the share of their hash, where the
+    smallest document id with each run is found, then to the share of their
+    document. Of equal runs in one batch only those of its first document are
+    compared further, so a passage that very many documents hold stays small.
+    """
     table = docs.sparkSession.sparkContext.broadcast(block_table(docs))
+    shares = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     given = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), word_hashes(F.col("text")).alias("hashes")).where(
         F.col("doc_id").isNotNull() & (F.size("hashes") >= WINDOW))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
+            for start in range(0, batch.num_rows, 2000):
+                part = batch.slice(start, 2000)
                 hashes, owner, place, left = in_documents(part.column(2))
                 own = (place % BLOCK == 0).astype(np.int64)  # a document's own block counts if another one hits its place
                 hit = left >= BLOCK
@@ -105,15 +162,49 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
                 total = np.concatenate([[0], np.cumsum(hit), np.full(WINDOW, hit.sum())])
                 near = total[WINDOW - BLOCK + 1:][:len(hit)] > total[:len(hit)]
                 at = np.flatnonzero(near & (left >= WINDOW))
-                row = pa.array(owner[at])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(row), part.column(1).take(row), pa.array(place[at].astype(np.int32)),
-                     pa.array(runs(hashes, WINDOW)[at].view(np.int64))], ["doc_id", "text_hash", "start", "run"])
-
-    found = given.mapInArrow(probe, "doc_id long, text_hash long, start int, run long")
-    firsts = found.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    return (found.join(firsts, "run").where("doc_id > first").groupBy("doc_id", "text_hash")
-            .agg(F.sort_array(F.collect_list("start")).alias("starts")))
+                if len(at):
+                    doc, text = (part.column(i).to_numpy()[owner[at]] for i in (0, 1))
+                    run = runs(hashes, WINDOW)[at].view(np.int64)
+                    settled = after_first(run, doc)
+                    yield pack(spread(np.where(settled, doc, run), shares),
+                               [np.where(settled, 0, run), doc, text, place[at], settled.astype(np.int64)])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for run, doc, text, start, settled in by_share(batches):
+            repeated = np.flatnonzero((settled == 1) | after_first(run, doc))
+            waiting.append([doc[repeated], text[repeated], start[repeated]])
+            size += len(repeated)
+            if size > 2_000_000:
+                yield pack_by_document(waiting)
+                waiting, size = [], 0
+        if size:
+            yield pack_by_document(waiting)
+
+    def pack_by_document(waiting: list[list[np.ndarray]]) -> pa.RecordBatch:
+        doc, text, start = (np.concatenate(column) for column in zip(*waiting))
+        order = np.lexsort((start, text, doc))
+        return pack(spread(doc[order], shares), [doc[order], text[order], start[order]])
+
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in by_share(batches):
+            order = np.lexsort((columns[2], columns[1], columns[0]))
+            doc, text, start = (column[order] for column in columns)
+            new = np.concatenate([[True], (doc[1:] != doc[:-1]) | (text[1:] != text[:-1])])
+            begins = np.flatnonzero(new | (np.diff(start, prepend=0) > WINDOW))
+            ends = start[np.append(begins[1:], len(start)) - 1] + WINDOW
+            first = np.flatnonzero(new[begins])
+            bounds = np.column_stack([start[begins], ends]).ravel().astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc[begins][first]), pa.array(text[begins][first]),
+                 list_array(2 * np.diff(np.append(first, len(begins))), pa.array(bounds))], ["doc_id", "text_hash", "ranges"])
+
+    def columns(count: int) -> str:
+        return "share long, " + ", ".join(f"`{i}` binary" for i in range(count))
+
+    return (given.mapInArrow(probe, columns(5)).repartition("share").sortWithinPartitions("share")
+            .mapInArrow(compare, columns(3)).repartition("share").sortWithinPartitions("share")
+            .mapInArrow(join_up, "doc_id long, text_hash long, ranges array<int>"))
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -123,23 +214,18 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     null text has no words. Documents come in order of doc_id; rows without one,
     or with the same one, do not take words from each other.
     """
-    starts = repeated_starts(docs).withColumnsRenamed({"doc_id": "of_doc", "text_hash": "of_text"})
+    ranges = repeated_ranges(docs).withColumnsRenamed({"doc_id": "of_doc", "text_hash": "of_text"})
     joined = docs.select("doc_id", "text").join(
-        starts, (F.col("doc_id") == F.col("of_doc")) & (F.xxhash64("text") == F.col("of_text")), "left").select("doc_id", "text", "starts")
+        ranges, (F.col("doc_id") == F.col("of_doc")) & (F.xxhash64("text") == F.col("of_text")), "left").select("doc_id", "text", "ranges")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 rows = []
-                for text, begun in zip(part.column(1).to_pylist(), part.column(2)):
+                for text, ranges in zip(part.column(1).to_pylist(), part.column(2).to_pylist()):
                     words = WORD.findall(text or "")
-                    kept = words
-                    if begun.is_valid:
-                        change = np.zeros(len(words) + WINDOW + 1, np.int64)
-                        at = np.unique(begun.values.to_numpy())
-                        change[at] += 1
-                        change[at + WINDOW] -= 1
-                        kept = [words[i] for i in np.flatnonzero(np.cumsum(change)[:len(words)] == 0).tolist()]
+                    bounds = [0, *(ranges or []), len(words)]
+                    kept = [word for begin, end in zip(bounds[::2], bounds[1::2]) for word in words[begin:end]]
                     rows.append((len(words), len(words) - len(kept), " ".join(kept)))
                 columns = [*zip(*rows)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(columns[0]), pa.array(columns[1]), pa.array(columns[2])],
