@@ -51,42 +51,6 @@ def in_documents(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return column.flatten().to_numpy(), owner, place, lengths[owner] - place
 
 
-def block_table(docs: DataFrame) -> np.ndarray:
-    """Two bit tables, packed: places of any block, and places hit by two blocks or more."""
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 2000):
-                hashes, _, place, left = in_documents(batch.column(0).slice(start, 2000))
-                at = np.sort(np.concatenate(places(runs(hashes, BLOCK)[(place % BLOCK == 0) & (left >= BLOCK)])))
-                cuts = np.searchsorted(at, np.arange(PARTS + 1, dtype=np.uint64) << np.uint64(BITS - 6))
-                packed = (at & np.uint64(2**(BITS - 6) - 1)).astype(np.uint32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(PARTS)), pa.array([packed[a:b].tobytes() for a, b in zip(cuts, cuts[1:])])], ["part", "at"])
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[int, np.ndarray] = {}
-        done = lambda: pa.RecordBatch.from_arrays(
-            [pa.array([*counts]), pa.array([np.packbits(c > 0).tobytes() + np.packbits(c > 1).tobytes() for c in counts.values()])],
-            ["part", "bits"])
-        for batch in batches:
-            for part, at in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if part not in counts:  # parts come one after another
-                    if counts:
-                        yield done()
-                    counts = {part: np.zeros(2**(BITS - 6), np.uint8)}
-                found, n = np.unique(np.frombuffer(at.as_buffer(), np.uint32), return_counts=True)
-                counts[part][found] = np.minimum(counts[part][found] + np.minimum(n, 2), 2)
-        if counts:
-            yield done()
-
-    parts = (docs.select(word_hashes(F.col("text"))).mapInArrow(emit, "part long, at binary")
-             .repartition(PARTS, "part").sortWithinPartitions("part").mapInArrow(merge, "part long, bits binary").toArrow())
-    table = np.zeros((2, PARTS, 2**(BITS - 9)), np.uint8)
-    for part, bits in zip(parts.column(0).to_pylist(), parts.column(1)):
-        table[:, part] = np.frombuffer(bits.as_buffer(), np.uint8).reshape(2, -1)
-    return table.reshape(2, -1)
-
-
 def pack(shares: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
     """One row for each share, holding its values of every column as bytes.
 
@@ -128,6 +92,42 @@ def spread(keys: np.ndarray, shares: int) -> np.ndarray:
     return ((keys.view(np.uint64) * MIX >> np.uint64(32)) % np.uint64(shares)).astype(np.int64)
 
 
+def block_table(docs: DataFrame) -> np.ndarray:
+    """Two bit tables, packed: places of any block, and places hit by two blocks or more."""
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 2000):
+                hashes, _, place, left = in_documents(batch.column(0).slice(start, 2000))
+                at = np.sort(np.concatenate(places(runs(hashes, BLOCK)[(place % BLOCK == 0) & (left >= BLOCK)]))).view(np.int64)
+                if len(at):
+                    yield pack(at >> (BITS - 6), [at])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, counts = None, np.zeros(0, np.uint8)
+
+        def done() -> pa.RecordBatch:
+            bits = np.packbits(counts > 0).tobytes() + np.packbits(counts > 1).tobytes()
+            return pa.RecordBatch.from_arrays([pa.array([current]), pa.array([bits])], ["part", "bits"])
+
+        for batch in batches:
+            for share, cell in zip(*(column.to_pylist() for column in batch.columns)):
+                if share != current:
+                    if current is not None:
+                        yield done()
+                    current, counts = share, np.zeros(2**(BITS - 6), np.uint8)
+                found, n = np.unique(unpack([(cell,)])[0] & (2**(BITS - 6) - 1), return_counts=True)
+                counts[found] = np.minimum(counts[found] + np.minimum(n, 2), 2)
+        if current is not None:
+            yield done()
+
+    parts = (docs.select(word_hashes(F.col("text"))).mapInArrow(emit, "share long, `0` binary")
+             .repartition(PARTS, "share").sortWithinPartitions("share").mapInArrow(merge, "part long, bits binary").toArrow())
+    table = np.zeros((2, PARTS, 2**(BITS - 9)), np.uint8)
+    for part, bits in zip(parts.column(0).to_pylist(), parts.column(1)):
+        table[:, part] = np.frombuffer(bits.as_buffer(), np.uint8).reshape(2, -1)
+    return table.reshape(2, -1)
+
+
 def after_first(run: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """Whether a smaller document id has the same run."""
     order = np.lexsort((doc, run))
@@ -140,8 +140,9 @@ def after_first(run: np.ndarray, doc: np.ndarray) -> np.ndarray:
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """Per document the ranges of words, as begin, end, begin, end, covered by thirteen words of an earlier document.
 
-    Runs travel in packed rows, first to the share of their hash, where the
-    smallest document id with each run is found, then to the share of their
+    Runs travel in packed rows, first to the share of the least block in them,
+    which equal runs have in common and neighbours often do. There the smallest
+    document id with each run is found. Then they go to the share of their
     document. Of equal runs in one batch only those of its first document are
     compared further, so a passage that very many documents hold stays small.
     """
@@ -157,7 +158,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
                 hashes, owner, place, left = in_documents(part.column(2))
                 own = (place % BLOCK == 0).astype(np.int64)  # a document's own block counts if another one hits its place
                 hit = left >= BLOCK
-                for bit in places(runs(hashes, BLOCK)):
+                blocks = runs(hashes, BLOCK)
+                for bit in places(blocks):
                     hit &= (table.value[own, bit >> np.uint64(3)] >> (7 - (bit & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
                 total = np.concatenate([[0], np.cumsum(hit), np.full(WINDOW, hit.sum())])
                 near = total[WINDOW - BLOCK + 1:][:len(hit)] > total[:len(hit)]
@@ -166,7 +168,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
                     doc, text = (part.column(i).to_numpy()[owner[at]] for i in (0, 1))
                     run = runs(hashes, WINDOW)[at].view(np.int64)
                     settled = after_first(run, doc)
-                    yield pack(spread(np.where(settled, doc, run), shares),
+                    least = np.min([blocks[at + i] for i in range(WINDOW - BLOCK + 1)], axis=0).view(np.int64)
+                    yield pack(spread(np.where(settled, doc, least), shares),
                                [np.where(settled, 0, run), doc, text, place[at], settled.astype(np.int64)])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
