@@ -423,3 +423,21 @@ def stream_ratings_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     return streams.run_daily_revenue(spark, root, dataset_database(root))
+
+
+# Planning offers and staff
+
+def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return orders.items_bought_together(read_raw(spark, root, "order_lines"))
+
+
+def courier_idle_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return couriers.courier_idle_gaps(_delivered(spark, root))
+
+
+def peak_deliveries_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return couriers.peak_deliveries_by_hour(_delivered(spark, root))
+
+
+def menu_item_margin(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.menu_item_margin(read_raw(spark, root, "order_lines"), _delivered(spark, root))

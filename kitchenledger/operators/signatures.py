@@ -1,23 +1,17 @@
-"""Per-line values that depend only on what was ordered.
+"""Distinct orderings of a menu item, with how many lines hold each.
 
-Labels, ingredient lists and ingredient usage of an order line are functions
-of its product and its two modifier lists. Lines carry no key, so rather than
-exploding and regrouping lines, these values are computed once per distinct
-``(product_id, exclusions, extras)`` signature of the raw export and joined
-back (or weighted by how many lines hold the signature).
+What an order line uses is a function of its product and its two modifier
+lists. Totals over lines are therefore counted once per distinct
+``(product_id, exclusions, extras)`` signature and weighted by its lines.
 
 Signatures are taken over the raw text: grouping the raw lines aggregates
 partially before the shuffle, and the id lists are parsed once per distinct
 text instead of once per line. Two spellings of one list simply form two
-signatures with the same parsed ids. The signature table is small next to the
-lines; adaptive execution broadcasts it when its measured size allows and
-otherwise shuffles both sides, splitting a hot signature across tasks.
+signatures with the same parsed ids.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,15 +29,3 @@ def signatures(raw_lines: DataFrame, *keys: str) -> DataFrame:
     grouped = raw_lines.groupBy(*keys, *SIGNATURE).agg(F.count(F.lit(1)).alias("n_lines"))
     return grouped.withColumns({"exclusion_ids": id_list("exclusions"),
                                 "extra_ids": id_list("extras")})
-
-
-def attach(raw_lines: DataFrame, per_signature: DataFrame) -> DataFrame:
-    """Join per-signature values back onto every raw line; identical lines stay separate.
-
-    The raw texts may be NULL, so the keys compare null-safely.
-    """
-    values = [c for c in per_signature.columns if c not in SIGNATURE]
-    keyed = per_signature.select(*[F.col(c).alias(f"sig_{c}") for c in SIGNATURE], *values)
-    cond = reduce(lambda a, b: a & b,
-                  [F.col(c).eqNullSafe(F.col(f"sig_{c}")) for c in SIGNATURE])
-    return raw_lines.join(keyed, cond, "left").select(*raw_lines.columns, *values)

@@ -9,10 +9,10 @@ integer arithmetic, from exact sums.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kitchenledger.functions.time import period_start
+from kitchenledger.functions.time import period_start, whole_minutes
 from kitchenledger.operators.cleaning import courier_registry
 from kitchenledger.operators.orders import delivered_order_facts
 from kitchenledger.operators.rounding import hundredths, ratio_in_hundredths
@@ -116,3 +116,48 @@ def courier_success_rate(clean: DataFrame) -> DataFrame:
     return courier_counts(clean).select(
         "courier_id", "n_assigned", "n_delivered",
         (F.col("n_delivered") * 100.0 / F.col("n_assigned")).alias("success_pct"))
+
+
+def courier_idle_gaps(delivered: DataFrame) -> DataFrame:
+    """Minutes from each delivery's drop-off to the same courier's next pickup.
+
+    A courier's deliveries are ordered within each day, and the last one of a
+    day is followed by the first of the courier's next working day, so a very
+    busy courier is never sorted in one task.
+    """
+    timed = delivered.filter(F.col("pickup_time").isNotNull()) \
+        .withColumns({"day": F.to_date("pickup_time"), "this": F.struct("pickup_time", "order_id")})
+    firsts = timed.groupBy("courier_id", "day").agg(F.min("this").alias("first"))
+    next_day = firsts.select(
+        F.col("courier_id").alias("of_courier"), F.col("day").alias("of_day"),
+        F.lead("first").over(Window.partitionBy("courier_id").orderBy("day")).alias("next_first"))
+    followed = timed.withColumn("next", F.lead("this").over(Window.partitionBy("courier_id", "day").orderBy("this"))) \
+        .join(next_day, F.col("courier_id").eqNullSafe(F.col("of_courier")) & (F.col("day") == F.col("of_day"))) \
+        .withColumn("next", F.coalesce("next", "next_first")).filter(F.col("next").isNotNull())
+    dropoff = F.col("pickup_time") + F.make_dt_interval(mins=F.col("duration_min"))
+    return followed.select(
+        "courier_id", "order_id", dropoff.alias("dropoff_time"), F.col("next.order_id").alias("next_order_id"),
+        F.col("next.pickup_time").alias("next_pickup_time"),
+        whole_minutes(dropoff, F.col("next.pickup_time")).alias("idle_minutes"))
+
+
+def peak_deliveries_by_hour(delivered: DataFrame) -> DataFrame:
+    """The most deliveries on the road at one moment of each clock hour.
+
+    Each delivery is cut at the hours it spans. Starts and ends are summed per
+    second before they are put in order, so an hour has 3600 rows at most.
+    """
+    into_hour = F.minute("pickup_time") * 60 + F.second("pickup_time")
+    seconds = F.col("duration_min").cast("bigint") * 60
+    trips = delivered.filter(F.col("pickup_time").isNotNull() & (F.col("duration_min") > 0)).select(
+        (F.col("pickup_time") - F.make_dt_interval(secs=into_hour)).alias("first_hour"),
+        into_hour.cast("bigint").alias("start"), (into_hour + seconds).alias("end"))
+    spans = trips.select("*", F.explode(F.sequence(F.lit(0), ((F.col("end") - 1) / 3600).cast("int"))).alias("i"))
+    changes = spans.select(
+        (F.col("first_hour") + F.make_dt_interval(hours=F.col("i"))).alias("hour_start"),
+        F.explode(F.array(
+            F.struct(F.greatest(F.col("start") - F.col("i") * 3600, F.lit(0)).alias("at"), F.lit(1).alias("change")),
+            F.struct((F.col("end") - F.col("i") * 3600).alias("at"), F.lit(-1).alias("change")))).alias("e")) \
+        .filter(F.col("e.at") < 3600).groupBy("hour_start", "e.at").agg(F.sum("e.change").alias("change"))
+    level = F.sum("change").over(Window.partitionBy("hour_start").orderBy("at"))
+    return changes.withColumn("level", level).groupBy("hour_start").agg(F.max("level").alias("peak_deliveries"))

@@ -63,3 +63,24 @@ SELECT courier_id, count(DISTINCT order_id) AS n_assigned,
        100.0 * count(DISTINCT order_id) FILTER (WHERE NOT cancelled) / count(DISTINCT order_id)
          AS success_pct
 FROM clean_deliveries GROUP BY courier_id"""
+
+COURIER_IDLE_GAPS = f"""WITH {DELIVERED_CTE},
+gaps AS (
+  SELECT courier_id, order_id, pickup_time + to_minutes(duration_min) AS dropoff_time,
+         lead(order_id) OVER w AS next_order_id, lead(pickup_time) OVER w AS next_pickup_time
+  FROM delivered WHERE pickup_time IS NOT NULL
+  WINDOW w AS (PARTITION BY courier_id ORDER BY pickup_time, order_id))
+SELECT *, CAST(date_sub('minute', dropoff_time, next_pickup_time) AS BIGINT) AS idle_minutes
+FROM gaps WHERE next_pickup_time IS NOT NULL"""
+
+# The peak of an hour is reached at its start or at a pickup within it.
+PEAK_DELIVERIES_BY_HOUR = f"""WITH {DELIVERED_CTE},
+trips AS (
+  SELECT pickup_time AS b, pickup_time + to_minutes(duration_min) AS e
+  FROM delivered WHERE pickup_time IS NOT NULL AND duration_min > 0),
+moments AS (
+  SELECT b AS t FROM trips
+  UNION SELECT unnest(generate_series(date_trunc('hour', b), e - INTERVAL 1 SECOND, INTERVAL 1 HOUR)) FROM trips),
+levels AS (
+  SELECT t, (SELECT count(*) FROM trips WHERE b <= t AND t < e) AS n FROM moments)
+SELECT date_trunc('hour', t) AS hour_start, max(n) AS peak_deliveries FROM levels GROUP BY 1 HAVING max(n) > 0"""

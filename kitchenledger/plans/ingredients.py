@@ -1,11 +1,10 @@
 """Ingredient analyses: recipes, popular modifiers, line labels and stock usage.
 
-Menu tables (products, recipes, ingredients) are lookup data joined with a
-checked broadcast. The line-level functions take the *raw* order lines: their
-values are built once per distinct raw signature (see ``operators.signatures``)
-and joined back, and usage totals are counted per signature and weighted by
-how many delivered lines hold it, so neither list parsing nor recipe
-arithmetic runs once per line.
+Menu tables (products, recipes, ingredients) are short lookup tables. The
+line-level functions take the *raw* order lines. Labels look names up in maps
+built from the menu tables, so the lines are projected and never shuffled.
+Usage totals are counted per distinct raw signature (see
+``operators.signatures``) and weighted by how many delivered lines hold it.
 """
 
 from __future__ import annotations
@@ -18,18 +17,13 @@ from kitchenledger.functions.lists import effective_recipe
 from kitchenledger.functions.text import id_list
 from kitchenledger.functions.time import period_start
 from kitchenledger.operators.cleaning import LINE_COLUMNS, delivered_lines, recipe_lists
-from kitchenledger.operators.signatures import SIGNATURE, attach, signatures
-
+from kitchenledger.operators.signatures import signatures
 
 
 def _names(ingredients: DataFrame) -> DataFrame:
     return ingredients.select("ingredient_id", "ingredient_name")
 
 
-def _menu(products: DataFrame) -> DataFrame:
-    return products.select("product_id", "product_name")
-
-
 def _sorted_join(entries: Column, label: str) -> Column:
     """Join struct entries sorted by (lower(name), name) on their ``label`` field."""
     return F.array_join(F.transform(F.array_sort(entries), lambda s: s[label]), ", ")
@@ -73,38 +67,36 @@ def top_exclusion(raw_lines: DataFrame, k: int = 1) -> DataFrame:
     return _top_modifier(raw_lines, "exclusions", k)
 
 
-def _description(sigs: DataFrame, products: DataFrame, ingredients: DataFrame) -> DataFrame:
-    tagged = F.concat(
-        F.transform("exclusion_ids", lambda x, i: F.struct(F.lit(0).alias("kind"), i.alias("pos"),
-                                                        x.alias("ingredient_id"))),
-        F.transform("extra_ids", lambda x, i: F.struct(F.lit(1).alias("kind"), i.alias("pos"),
-                                                    x.alias("ingredient_id"))))
-    entries = sigs.select(*SIGNATURE, F.explode_outer(tagged).alias("m")) \
-        .select(*SIGNATURE, "m.kind", "m.pos", "m.ingredient_id")
-    named = entries.join(_names(ingredients), "ingredient_id", "left")
-
-    def names_of(kind: int) -> Column:
-        hit = F.when((F.col("kind") == kind) & F.col("ingredient_name").isNotNull(),
-                     F.struct("pos", "ingredient_name"))
-        return F.array_sort(F.collect_list(hit))
-
-    per_sig = named.groupBy(*SIGNATURE).agg(names_of(0).alias("x"), names_of(1).alias("e"))
+def _lookup(table: DataFrame, key: str, value: str) -> Column:
+    """A menu table as one map from key to value; the smallest value if a key repeats."""
+    known = table.filter(F.col(key).isNotNull() & F.col(value).isNotNull())
+    entries = known.groupBy(key).agg(F.min(value).alias(value))
+    return entries.agg(F.map_from_entries(F.collect_list(F.struct(key, value)))).scalar()
 
-    def part(col: str, title: str) -> Column:
-        text = F.array_join(F.transform(col, lambda s: s["ingredient_name"]), ", ")
-        return F.when(F.size(col) > 0, F.concat(F.lit(title), text)).otherwise(F.lit(""))
 
-    labelled = per_sig.join(_menu(products), "product_id", "left")
-    return labelled.select(*SIGNATURE, F.concat(
-        F.col("product_name"), part("x", " - Exclude "), part("e", " - Extra ")
-    ).alias("description"))
+def _with_menu(raw_lines: DataFrame, products: DataFrame, ingredients: DataFrame,
+               **more: Column) -> DataFrame:
+    """Lines with their id lists, product name and the map of ingredient names."""
+    return raw_lines.select(
+        *LINE_COLUMNS, id_list("exclusions").alias("excluded"), id_list("extras").alias("added"),
+        F.try_element_at(_lookup(products, "product_id", "product_name"),
+                         F.col("product_id")).alias("product_name"),
+        _lookup(ingredients, "ingredient_id", "ingredient_name").alias("names"),
+        *[column.alias(name) for name, column in more.items()])
 
 
 def line_description(raw_lines: DataFrame, products: DataFrame,
                      ingredients: DataFrame) -> DataFrame:
     """A label per raw line: 'Name - Exclude a, b - Extra c', names in list order."""
-    per_sig = _description(signatures(raw_lines), products, ingredients)
-    return attach(raw_lines, per_sig).select(*LINE_COLUMNS, "description")
+    def part(ids: str, title: str) -> Column:
+        # array_join leaves out the ids that have no name.
+        text = F.array_join(F.transform(ids, lambda i: F.try_element_at("names", i)), ", ")
+        named = F.exists(ids, lambda i: F.try_element_at("names", i).isNotNull())
+        return F.when(named, F.concat(F.lit(title), text)).otherwise(F.lit(""))
+
+    return _with_menu(raw_lines, products, ingredients).select(*LINE_COLUMNS, F.concat(
+        F.col("product_name"), part("excluded", " - Exclude "), part("added", " - Extra ")
+    ).alias("description"))
 
 
 def _effective(sigs: DataFrame, recipes: DataFrame) -> DataFrame:
@@ -117,31 +109,24 @@ def _effective(sigs: DataFrame, recipes: DataFrame) -> DataFrame:
         .drop("ingredient_ids")
 
 
-def _ingredient_list(sigs: DataFrame, products: DataFrame, recipes: DataFrame,
-                     ingredients: DataFrame) -> DataFrame:
-    used = _effective(sigs, recipes).select(
-        *SIGNATURE, F.explode_outer("effective").alias("ingredient_id"))
-    counted = used.join(_names(ingredients), "ingredient_id", "left") \
-        .groupBy(*SIGNATURE, "ingredient_id", "ingredient_name") \
-        .agg(F.count("ingredient_id").alias("n"))
-    label = F.when(F.col("n") >= 2, F.concat(F.col("n").cast("string"), F.lit("x"),
-                                             F.col("ingredient_name"))) \
-        .otherwise(F.col("ingredient_name"))
-    entry = F.when(F.col("ingredient_name").isNotNull(),
-                   F.struct(F.lower("ingredient_name").alias("k"),
-                            F.col("ingredient_name").alias("name"), label.alias("label")))
-    per_sig = counted.groupBy(*SIGNATURE).agg(F.collect_list(entry).alias("e"))
-    listed = per_sig.join(_menu(products), "product_id", "left")
-    return listed.select(*SIGNATURE, F.concat(
-        F.col("product_name"), F.lit(": "), _sorted_join(F.col("e"), "label")
-    ).alias("ingredient_list"))
-
-
 def line_ingredient_list(raw_lines: DataFrame, products: DataFrame, recipes: DataFrame,
                          ingredients: DataFrame) -> DataFrame:
     """Each raw line's ingredients after its changes, sorted, repeats as 'Nx' prefixes."""
-    per_sig = _ingredient_list(signatures(raw_lines), products, recipes, ingredients)
-    return attach(raw_lines, per_sig).select(*LINE_COLUMNS, "ingredient_list")
+    recipe = F.try_element_at(_lookup(recipe_lists(recipes), "product_id", "ingredient_ids"),
+                              F.col("product_id"))
+    lines = _with_menu(raw_lines, products, ingredients,
+                       recipe=F.coalesce(recipe, F.array().cast(T.ArrayType(T.LongType()))))
+    used = lines.withColumn("used", effective_recipe(F.col("recipe"), F.col("excluded"), F.col("added")))
+
+    def entry(i: Column) -> Column:
+        name = F.try_element_at("names", i)
+        n = F.size(F.filter("used", lambda other: other == i))
+        label = F.when(n >= 2, F.concat(n.cast("string"), F.lit("x"), name)).otherwise(name)
+        return F.struct(F.lower(name).alias("k"), name.alias("name"), label.alias("label"))
+
+    entries = F.filter(F.transform(F.array_distinct("used"), entry), lambda e: e["name"].isNotNull())
+    return used.select(*LINE_COLUMNS, F.concat(
+        F.col("product_name"), F.lit(": "), _sorted_join(entries, "label")).alias("ingredient_list"))
 
 
 def _usage(sig_counts: DataFrame, recipes: DataFrame, keys: list[str]) -> DataFrame:

@@ -155,3 +155,24 @@ def customer_cohorts(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_customers"),
         F.count_if(F.col("n_orders") >= 2).alias("n_repeat_customers"),
         F.avg("n_orders").alias("avg_orders"))
+
+
+def items_bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of menu items ordered together, with how much more often than chance.
+
+    Orders are first counted per distinct set of items, which holds one entry
+    per menu item at most; pairs are formed once per set.
+    """
+    baskets = lines.filter(F.col("order_id").isNotNull()).groupBy("order_id") \
+        .agg(F.sort_array(F.collect_set("product_id")).alias("items")) \
+        .groupBy("items").agg(F.count(F.lit(1)).alias("n"))
+    per_item = baskets.select("n", F.explode("items").alias("item")).groupBy("item").agg(F.sum("n").alias("n_item"))
+    later = F.transform("items", lambda a, i: F.transform(
+        F.slice("items", i + 2, F.size("items")), lambda b: F.struct(a.alias("product_a"), b.alias("product_b"))))
+    pairs = baskets.select("n", F.explode(F.flatten(later)).alias("pair")) \
+        .groupBy("pair.product_a", "pair.product_b").agg(F.sum("n").alias("n_orders"))
+    total = baskets.agg(F.sum("n")).scalar()
+    return pairs.join(per_item.select(F.col("item").alias("product_a"), F.col("n_item").alias("n_a")), "product_a") \
+        .join(per_item.select(F.col("item").alias("product_b"), F.col("n_item").alias("n_b")), "product_b") \
+        .select("product_a", "product_b", "n_orders",
+                (F.col("n_orders").cast("double") * total / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"))

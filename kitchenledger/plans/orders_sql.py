@@ -80,3 +80,13 @@ SELECT CAST(DATE '2021-01-01' + CAST(7 * floor((first_day - DATE '2021-01-01') /
        count(*) AS n_customers, count(*) FILTER (WHERE n_orders >= 2) AS n_repeat_customers,
        avg(n_orders) AS avg_orders
 FROM c GROUP BY 1"""
+
+ITEMS_BOUGHT_TOGETHER = """WITH held AS (
+  SELECT DISTINCT order_id, product_id FROM order_lines WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+counts AS (SELECT product_id, count(*) AS n FROM held GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS n_orders,
+       count(*)::DOUBLE * (SELECT count(DISTINCT order_id) FROM order_lines)
+         / (any_value(x.n)::DOUBLE * any_value(y.n)) AS lift
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN counts x ON x.product_id = a.product_id JOIN counts y ON y.product_id = b.product_id
+GROUP BY 1, 2"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitchenledger.functions.money import (CHARGED_EXTRAS, COURIER_RATE, EXTRA_FEE, cents,
@@ -104,3 +104,16 @@ def courier_payout(delivered: DataFrame, rate: Decimal = COURIER_RATE) -> DataFr
         "courier_id", "week_start", "n_delivered",
         cents(F.col("km")).alias("total_km"),
         cents(F.lit(rate) * F.col("km")).alias("pay"))
+
+
+def menu_item_margin(lines: DataFrame, delivered: DataFrame, rate: Decimal = COURIER_RATE) -> DataFrame:
+    """Revenue per menu item minus its lines' equal shares of each order's courier pay."""
+    per_item = lines.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n")) \
+        .join(delivered.select("order_id", "distance_km"), "order_id")
+    in_order = F.sum("n").over(Window.partitionBy("order_id"))
+    share = courier_pay(F.col("distance_km"), rate).cast("double") * F.col("n") / in_order
+    return per_item.withColumn("share", share).groupBy("product_id").agg(
+        F.sum("n").alias("n_items"),
+        cents(F.sum(line_price(F.col("product_id")) * F.col("n"))).alias("revenue"),
+        F.sum("share").alias("courier_pay")) \
+        .withColumn("margin", F.col("revenue").cast("double") - F.col("courier_pay"))

@@ -63,3 +63,12 @@ SELECT courier_id, week_start, count(*) AS n_delivered,
        CAST(coalesce(sum(distance_km), 0) AS DECIMAL(18, 2)) AS total_km,
        CAST(round(0.30 * coalesce(sum(distance_km), 0), 2) AS DECIMAL(18, 2)) AS pay
 FROM w GROUP BY courier_id, week_start"""
+
+MENU_ITEM_MARGIN = f"""WITH {DELIVERED_LINES_CTE},
+shares AS (
+  SELECT l.product_id, CASE WHEN l.product_id = 1 THEN 12 ELSE 10 END AS price,
+         coalesce(0.30 * d.distance_km, 0)::DOUBLE / count(*) OVER (PARTITION BY l.order_id) AS pay
+  FROM delivered_lines l JOIN delivered d ON d.order_id = l.order_id)
+SELECT product_id, count(*) AS n_items, CAST(sum(price) AS DECIMAL(18, 2)) AS revenue,
+       sum(pay) AS courier_pay, sum(price)::DOUBLE - sum(pay) AS margin
+FROM shares GROUP BY product_id"""

@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitchenledger.functions.text import id_list, is_missing, squeeze_spaces
+from kitchenledger.functions.text import (id_list, is_missing, leading_decimal, leading_whole,
+                                          squeeze_spaces, wall_clock)
 from kitchenledger.functions.time import whole_seconds
-from kitchenledger.operators.cleaning import clean_deliveries, courier_registry, type_deliveries
+from kitchenledger.operators.cleaning import clean_deliveries, courier_registry
 from kitchenledger.operators.orders import delivered_order_facts, order_totals
 from kitchenledger.plans.ratings import RATING_COLUMNS, valid_submissions
+from kitchenledger.sources.schemas import DISTANCE_TYPE
 
 
 def orders_without_delivery(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -67,19 +69,13 @@ def unknown_menu_references(raw_lines: DataFrame, recipes: DataFrame, products:
 
 def unreadable_delivery_values(deliveries: DataFrame) -> DataFrame:
     """Delivered orders whose pickup, distance or duration is missing, unreadable or zero."""
-    delivered_raw = deliveries.filter(is_missing("cancellation")).dropDuplicates(["order_id"])
-    typed = type_deliveries(delivered_raw).select("order_id", "pickup_time", "distance_km",
-                                                  "duration_min")
-    flagged = delivered_raw.select("order_id", "courier_id",
-                                   F.col("distance").alias("raw_distance"),
-                                   F.col("duration").alias("raw_duration")) \
-        .join(typed, "order_id")
-    bad_distance = F.coalesce(F.col("distance_km") == 0, F.lit(True))
-    bad_duration = F.coalesce(F.col("duration_min") == 0, F.lit(True))
-    return flagged.select(
-        "order_id", "courier_id", "raw_distance", "raw_duration",
-        F.col("pickup_time").isNull().alias("bad_pickup"),
-        bad_distance.alias("bad_distance"), bad_duration.alias("bad_duration")) \
+    delivered = deliveries.filter(is_missing("cancellation")).dropDuplicates(["order_id"])
+    return delivered.select(
+        "order_id", "courier_id",
+        F.col("distance").alias("raw_distance"), F.col("duration").alias("raw_duration"),
+        wall_clock("pickup_time").isNull().alias("bad_pickup"),
+        F.coalesce(leading_decimal("distance", DISTANCE_TYPE) == 0, F.lit(True)).alias("bad_distance"),
+        F.coalesce(leading_whole("duration") == 0, F.lit(True)).alias("bad_duration")) \
         .filter(F.col("bad_pickup") | F.col("bad_distance") | F.col("bad_duration"))
 
 

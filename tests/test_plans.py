@@ -28,7 +28,8 @@ READ_ONLY = [
     "ratings_mismatch", "duplicate_delivery_rows", "cancelled_orders", "cancellation_reasons",
     "courier_scorecard", "customer_summary", "order_summary", "order_line_quantities",
     "product_change_rate", "approx_distinct_customers_daily", "approx_duration_quantiles",
-    "approx_top_extras", "prep_time_trend", "courier_speed_trend",
+    "approx_top_extras", "prep_time_trend", "courier_speed_trend", "items_bought_together",
+    "courier_idle_gaps", "peak_deliveries_by_hour", "menu_item_margin",
 ]
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
@@ -68,3 +69,10 @@ def test_menu_tables_are_broadcast_not_lines(spark):
     assert "BroadcastExchange" in text
     # Lines are aggregated before they meet the menu.
     assert text.index("HashAggregate") < text.index("BroadcastHashJoin") or "partial_count" in text
+
+
+@pytest.mark.parametrize("name", ["line_description", "line_ingredient_list"])
+def test_labels_do_not_shuffle_lines(spark, name):
+    """Only the menu lookups, which are subqueries, may exchange rows."""
+    main = plan_text(getattr(jobs, name)(spark, data_root("sf0.001"))).split("===== Subqueries =====")[0]
+    assert "Exchange" not in main
