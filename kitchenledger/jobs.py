@@ -441,3 +441,7 @@ def peak_deliveries_by_hour(spark: SparkSession, root: str) -> DataFrame:
 
 def menu_item_margin(spark: SparkSession, root: str) -> DataFrame:
     return pricing.menu_item_margin(read_raw(spark, root, "order_lines"), _delivered(spark, root))
+
+
+def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_arrival_profile(read_raw(spark, root, "arrivals"))

@@ -7,7 +7,7 @@ row per key) before they meet, so the shuffles carry keys, not lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitchenledger.functions.text import (id_list, is_missing, leading_decimal, leading_whole,
@@ -134,3 +134,35 @@ def cancellation_reasons(deliveries: DataFrame) -> DataFrame:
     # The total is a one-row global count, evaluated once as a scalar subquery.
     return per_reason.select("reason", "n_orders",
                              (F.col("n_orders") * 100.0 / total.scalar()).alias("share_pct"))
+
+
+def late_arrival_profile(arrivals: DataFrame) -> DataFrame:
+    """Per order date, how many lines and ratings arrived after later-timed ones, and how late.
+
+    The latest event time received before each moment is found within its day
+    first, and then taken over from the days before, so no source is sorted
+    as a whole.
+    """
+    moments = arrivals.filter(F.col("received_at").isNotNull()).groupBy("source", "received_at") \
+        .agg(F.max("event_time").alias("newest")).withColumn("day", F.to_date("received_at"))
+    days = moments.groupBy("source", "day").agg(F.max("newest").alias("newest"))
+
+    def before(keys: list[str], order: str) -> Column:
+        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.max("newest").over(earlier)
+
+    seen = moments.withColumn("today", before(["source", "day"], "received_at")) \
+        .join(days.select("source", "day", before(["source"], "day").alias("earlier")), ["source", "day"]) \
+        .select("source", "received_at", F.greatest("today", "earlier").alias("seen"))
+    dates = arrivals.filter(F.col("source") == "order_lines").groupBy("order_id") \
+        .agg(F.to_date(F.min("event_time")).alias("order_date"))
+    rows = arrivals.join(seen, ["source", "received_at"], "left").join(dates, "order_id", "left")
+    late = F.col("seen") > F.col("event_time")
+    lateness = F.when(late, whole_seconds(F.col("event_time"), F.col("seen")))
+
+    def figures(source: str, rows_name: str, lateness_name: str) -> list[Column]:
+        own = F.col("source") == source
+        return [F.count_if(own).alias(f"n_{rows_name}"), F.count_if(own & late).alias(f"n_late_{rows_name}"),
+                F.max(F.when(own, lateness)).alias(f"max_{lateness_name}_lateness_s")]
+
+    return rows.groupBy("order_date").agg(*figures("order_lines", "lines", "line"), *figures("ratings", "ratings", "rating"))

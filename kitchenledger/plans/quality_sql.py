@@ -81,3 +81,21 @@ c AS (SELECT order_id, lower(trim(regexp_replace(cancellation, '\\s+', ' ', 'g')
 SELECT reason, count(DISTINCT order_id) AS n_orders,
        100.0 * count(DISTINCT order_id) / (SELECT count(DISTINCT order_id) FROM c) AS share_pct
 FROM c GROUP BY reason"""
+
+LATE_ARRIVAL_PROFILE = """WITH moments AS (
+  SELECT source, received_at, max(event_time) AS newest FROM arrivals GROUP BY ALL),
+seen AS (
+  SELECT source, received_at, max(newest) OVER (
+    PARTITION BY source ORDER BY received_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM moments),
+dates AS (
+  SELECT order_id, CAST(min(event_time) AS DATE) AS order_date FROM arrivals WHERE source = 'order_lines' GROUP BY order_id),
+r AS (
+  SELECT order_date, source, seen > event_time AS late,
+         CASE WHEN seen > event_time THEN CAST(date_sub('second', event_time, seen) AS BIGINT) END AS lateness
+  FROM arrivals JOIN seen USING (source, received_at) LEFT JOIN dates USING (order_id))
+SELECT order_date,
+       count(*) FILTER (source = 'order_lines') AS n_lines, count(*) FILTER (source = 'order_lines' AND late) AS n_late_lines,
+       max(lateness) FILTER (source = 'order_lines') AS max_line_lateness_s,
+       count(*) FILTER (source = 'ratings') AS n_ratings, count(*) FILTER (source = 'ratings' AND late) AS n_late_ratings,
+       max(lateness) FILTER (source = 'ratings') AS max_rating_lateness_s
+FROM r GROUP BY order_date"""

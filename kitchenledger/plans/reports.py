@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from kitchenledger.functions.lists import has_change
 from kitchenledger.functions.money import line_price
+from kitchenledger.functions.time import whole_minutes
 from kitchenledger.operators.cleaning import courier_registry, delivered_lines
-from kitchenledger.plans.couriers import courier_counts, order_prep
 from kitchenledger.plans.ratings import latest_ratings, valid_submissions
 from kitchenledger.sources.schemas import MONEY_TYPE
 
@@ -31,23 +31,18 @@ def courier_scorecard(couriers: DataFrame, clean: DataFrame, lines: DataFrame,
     ``clean`` is ``clean_deliveries``; couriers known from either the registry
     or the deliveries get a row.
     """
-    registry = courier_registry(couriers)
-    ids = registry.select("courier_id").unionByName(clean.select("courier_id")).distinct()
-    delivered = clean.filter(~F.col("cancelled")).drop("cancellation", "cancelled")
-    usable = (F.col("distance_km") > 0) & (F.col("duration_min") > 0)
+    delivered = ~F.col("cancelled")
+    usable = delivered & (F.col("distance_km") > 0) & (F.col("duration_min") > 0)
     speed = F.col("distance_km").cast("double") * 60 / F.col("duration_min")
-    travel = delivered.groupBy("courier_id").agg(
-        F.sum("distance_km").alias("km"),
-        F.avg(F.when(usable, speed)).alias("avg_kmh"))
-    prep = order_prep(lines, delivered).groupBy("courier_id") \
-        .agg(F.avg("prep_minutes").alias("avg_prep_minutes"))
+    placed = lines.groupBy("order_id").agg(F.min("order_time").alias("order_time"))
+    work = clean.join(placed, "order_id", "left").groupBy("courier_id").agg(
+        F.count(F.lit(1)).alias("n_assigned"), F.count_if(delivered).alias("n_delivered"),
+        F.sum(F.when(delivered, F.col("distance_km"))).alias("km"),
+        F.avg(F.when(usable, speed)).alias("avg_kmh"),
+        F.avg(F.when(delivered, whole_minutes(F.col("order_time"), F.col("pickup_time")))).alias("avg_prep_minutes"))
     rated = latest_ratings(valid_submissions(ratings)).groupBy("courier_id").agg(
         F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"))
-    joined = ids.join(registry, "courier_id", "left") \
-        .join(courier_counts(clean), "courier_id", "left") \
-        .join(travel, "courier_id", "left") \
-        .join(prep, "courier_id", "left") \
-        .join(rated, "courier_id", "left")
+    joined = courier_registry(couriers).join(work, "courier_id", "full").join(rated, "courier_id", "left")
     n_assigned = F.coalesce("n_assigned", F.lit(0)).cast("bigint")
     n_delivered = F.coalesce("n_delivered", F.lit(0)).cast("bigint")
     return joined.select(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kitchenledger.sources.schemas import RAW_SCHEMAS
+from kitchenledger.sources.schemas import LOG_SCHEMAS, RAW_SCHEMAS
 
 
 def table_location(root: str, name: str) -> str:
@@ -19,5 +19,5 @@ def table_location(root: str, name: str) -> str:
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw export with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_location(root, name))
+    return spark.read.schema((RAW_SCHEMAS | LOG_SCHEMAS)[name]).parquet(table_location(root, name))
 

@@ -39,6 +39,8 @@ RECIPES = _schema(("product_id", _L), ("toppings", _S))
 
 INGREDIENTS = _schema(("ingredient_id", _L), ("ingredient_name", _S))
 
+ARRIVALS = _schema(("order_id", _L), ("source", _S), ("event_time", _TS), ("received_at", _TS))
+
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "order_lines": ORDER_LINES,
     "deliveries": DELIVERIES,
@@ -49,6 +51,9 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "ingredients": INGREDIENTS,
 }
 
+# The intake log is read where lateness is measured; it is not one of the loaded tables.
+LOG_SCHEMAS: dict[str, T.StructType] = {"arrivals": ARRIVALS}
+
 DISTANCE_TYPE = T.DecimalType(9, 2)
 SPEED_TYPE = T.DecimalType(10, 2)
 MONEY_TYPE = T.DecimalType(18, 2)

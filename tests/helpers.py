@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-TABLES = ("order_lines", "deliveries", "couriers", "ratings", "products", "recipes", "ingredients")
+TABLES = ("order_lines", "deliveries", "couriers", "ratings", "products", "recipes", "ingredients",
+          "arrivals")
 
 
 def data_root(name: str) -> str:

@@ -59,6 +59,10 @@ INGREDIENTS = [(1, "Bacon"), (2, "BBQ Sauce"), (3, "Beef"), (4, "Cheese"), (5, "
 
 RATINGS = [(104, 10, 1, 5, T(2020, 1, 12, 9, 0, 0))]
 
+# Received as they happened, but for the line of order 1, which came hours late.
+ARRIVALS = [(row[0], "order_lines", row[5], T(2020, 1, 2) if row[0] == 1 else row[5]) for row in ORDER_LINES] \
+    + [(row[1], "ratings", row[4], row[4]) for row in RATINGS]
+
 SCHEMAS = {
     "order_lines": pa.schema([("order_id", pa.int64()), ("customer_id", pa.int64()),
                               ("product_id", pa.int64()), ("exclusions", pa.string()),
@@ -73,11 +77,14 @@ SCHEMAS = {
     "products": pa.schema([("product_id", pa.int64()), ("product_name", pa.string())]),
     "recipes": pa.schema([("product_id", pa.int64()), ("toppings", pa.string())]),
     "ingredients": pa.schema([("ingredient_id", pa.int64()), ("ingredient_name", pa.string())]),
+    "arrivals": pa.schema([("order_id", pa.int64()), ("source", pa.string()),
+                           ("event_time", pa.timestamp("us")), ("received_at", pa.timestamp("us"))]),
 }
 
 SEED = {
     "order_lines": ORDER_LINES, "deliveries": DELIVERIES, "couriers": COURIERS,
     "ratings": RATINGS, "products": PRODUCTS, "recipes": RECIPES, "ingredients": INGREDIENTS,
+    "arrivals": ARRIVALS,
 }
 
 
