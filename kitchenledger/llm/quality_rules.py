@@ -2,8 +2,9 @@
 
 Every document gets a few plain measures. A KLL quantile sketch of each
 measure is kept per language and source; the sketches merge into one per
-language, which serves sources with few documents. A document is rejected when
-a measure lies far above what is usual where it comes from.
+language, which serves sources with few documents and holds the others near
+it. A document is rejected when a measure lies far above what is usual where it
+comes from.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 
 from kitchenledger.llm.batches import SPACES, without, words
 
-# Each measure with its least cut-off: documents below it are never unusual.
-MEASURES = {"symbol_share": 0.05, "upper_share": 0.4, "dup_line_share": 0.5, "repeat_share": 0.3}
+# Each measure with the cut-off that serves languages in which it has no spread.
+MEASURES = {"symbol_share": 0.05, "upper_share": 0.4, "dup_line_share": 0.5, "repeat_share": 0.2}
 FEATURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", *MEASURES]
 WINDOW = 8
 
@@ -72,27 +73,40 @@ def quality_features(docs: DataFrame) -> DataFrame:
         .drop("__counted", "__upper", "__lines", "__n_lines"))
 
 
-def adaptive_cutoffs(features: DataFrame, spread: float = 3.0, enough: int = 200) -> DataFrame:
+def adaptive_cutoffs(features: DataFrame, spread: float = 3.0, enough: int = 200, reach: float = 1.5) -> DataFrame:
     """One row per language and source with the cut-off of each measure.
 
-    The cut-off lies ``spread`` times the distance from the median to the upper
-    quartile above that quartile. Sources with fewer than ``enough`` documents
-    take the quantiles of their language. Null languages and sources are groups
-    of their own.
+    The cut-off lies ``spread`` times the distance from the median to the 0.9
+    quantile above that quantile, over documents that pass the base rules. That
+    of a language is the lower of two: over all its documents, and the median of
+    its sources with ``enough`` documents, so one large source of junk cannot
+    raise it. Such sources have cut-offs of their own, at most ``reach`` times
+    higher or lower than their language's; the others take the language's. Where
+    the median equals the 0.9 quantile, a source takes its language's cut-off,
+    and a language the fixed one. Null languages and sources are groups of their
+    own.
     """
-    sketches = features.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
-    by_language = sketches.groupBy(F.col("lang").alias("of_lang")).agg(
-        *[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES])
-
-    def cutoff(measure: str, least: float) -> Column:
-        sketch = F.when(F.col("n") >= enough, F.col(measure)).otherwise(F.col(f"all_{measure}"))
-        median, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        return F.greatest(F.lit(least), upper + spread * (upper - median)).alias(f"max_{measure}")
+    def beyond(sketch: str) -> Column:
+        median, tail = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.9))
+        return F.when(tail > median, tail + spread * (tail - median))
 
-    return sketches.join(by_language, F.col("lang").eqNullSafe(F.col("of_lang"))).select(
-        F.col("lang").alias("of_lang"), F.col("source").alias("of_source"),
-        *[cutoff(m, least) for m, least in MEASURES.items()])
+    sketches = features.where(~F.col("base_failed")).groupBy("lang", "source").agg(
+        F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
+    by_source = sketches.withColumns({f"own_{m}": F.when(F.col("n") >= enough, beyond(m)) for m in MEASURES})
+    known = lambda m, least: F.when(F.col("n") >= enough, F.coalesce(f"own_{m}", F.lit(least)))
+    by_language = by_source.groupBy(F.col("lang").alias("of_lang")).agg(
+        *[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES],
+        *[F.percentile_approx(known(m, least), 0.5).alias(f"mid_{m}") for m, least in MEASURES.items()]).select(
+        "of_lang", *[F.least(F.coalesce(beyond(f"all_{m}"), F.lit(least)), f"mid_{m}").alias(f"lang_{m}")
+                     for m, least in MEASURES.items()])
+
+    def cutoff(measure: str) -> Column:
+        usual = F.col(f"lang_{measure}")
+        own = F.coalesce(f"own_{measure}", usual)
+        return F.greatest(usual / reach, F.least(usual * reach, own)).alias(f"max_{measure}")
+
+    return by_source.join(by_language, F.col("lang").eqNullSafe(F.col("of_lang"))).select(
+        F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *[cutoff(m) for m in MEASURES])
 
 
 def judge(features: DataFrame, cutoffs: DataFrame) -> DataFrame:

@@ -71,6 +71,18 @@ def test_quality_counts(docs, empty, texts):
     assert quality_rules.quality_verdicts(empty).count() == 0
 
 
+def test_quality_cutoffs_follow_the_usual(spark, docs):
+    def share(i, source):  # a third of the large source is shouted junk, made up for the test
+        return 0.9 if source == "loud" and i % 3 == 0 else 0.02 + i % 10 / 1000
+    rows = [(f"{source}{i}", "en", source, False, 0.0, share(i, source), 0.0, 0.0)
+            for source, n in (("loud", 900), ("a", 300), ("b", 300), ("small", 20)) for i in range(n)]
+    rows.append(("odd", "en", "a", False, 0.0, 0.2, 0.0, 0.25))
+    given = spark.createDataFrame(rows, "doc_id string, lang string, source string, base_failed boolean, "
+                                  "symbol_share double, upper_share double, dup_line_share double, repeat_share double")
+    lost = {r.doc_id for r in quality_rules.judge(given, quality_rules.adaptive_cutoffs(given)).where("not kept").collect()}
+    assert lost == {"odd", *[f"loud{i}" for i in range(0, 900, 3)]}
+
+
 def test_near_duplicate_classes(docs, empty, texts):
     found = by_id(near_duplicates.near_duplicate_classes(docs))
     sets = {i: {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} for i, t in texts.items() if (w := SPLIT.findall(t or ""))}
