@@ -1,12 +1,13 @@
 """Web archives: write pages as WARC records, and read archives back even where they are damaged.
 
-Archives are written by Spark's text writer: the mark that ends a WARC record,
-two line ends, is set as the line separator, so each row is one record.
+Archives are written by Spark's text writer, one record per row. Each record is
+a gzip member of its own, so damage to one leaves the others readable.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import uuid
 import zlib
@@ -16,10 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kitchenledger.llm.batches import slices
+
 LINE_END = "\r\n"
 RECORD_END = LINE_END * 2
 PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 GZIP = b"\x1f\x8b\x08"
+EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 RECORDS = ("file string, start long, end long, record_type string, record_id string, target_uri string, "
            "payload_digest string, payload_bytes long, refers_to string, payload binary")
 
@@ -72,17 +76,39 @@ def record_text(page: Column, is_copy: Column) -> Column:
         F.lit(LINE_END), block)
 
 
+def gzip_members(records: DataFrame) -> DataFrame:
+    """Each record with its end mark as one gzip member, without the member's last byte, which is zero.
+
+    A member ends with the high byte of its content's size. Where that is not
+    zero, from 16 MB on, an empty member follows.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "value"):
+                members = [gzip.compress(record.as_py() + RECORD_END.encode(), 6, mtime=0) for record in part.column(0)]
+                yield pa.RecordBatch.from_arrays([pa.array(
+                    [(m if m[-1] == 0 else m + EMPTY_MEMBER)[:-1] for m in members], pa.binary())], ["value"])
+
+    return records.select(F.col("value").cast("binary")).mapInArrow(run, "value binary").select(F.col("value").cast("string"))
+
+
 def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, records_per_file: int = 2000,
                    compression: str = "gzip") -> None:
     """Write one record per row of ``pages`` (page_id, url, html) to WARC files in the folder ``path``.
 
     A null html is an empty payload. Equal payloads are stored once, with the
     smallest page id; rows that repeat that id are stored in full as well.
+    ``compression`` is gzip, one member per record, or none. File names end in
+    .txt either way; readers tell the two apart by the first bytes.
     """
+    if compression not in ("gzip", "none"):
+        raise ValueError(f"compression must be gzip or none, not {compression}")
     records = with_originals(pages, least_bytes)
-    (records.select(record_text(F.col("page_id"), F.col("refers_to").isNotNull()).alias("value"))
-     .write.option("lineSep", RECORD_END).option("maxRecordsPerFile", records_per_file)
-     .option("compression", compression).text(path))
+    texts = records.select(record_text(F.col("page_id"), F.col("refers_to").isNotNull()).alias("value"))
+    # The line separator completes each row: a record by its end mark, a gzip member by its last byte.
+    rows, end = (gzip_members(texts), "\0") if compression == "gzip" else (texts, RECORD_END)
+    (rows.write.option("lineSep", end).option("maxRecordsPerFile", records_per_file)
+     .option("compression", "none").text(path))
 
 
 def parse_record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | None:
@@ -117,10 +143,20 @@ def inflate(data: bytes, at: int, step: int = 1 << 14) -> tuple[bytes, int]:
         try:
             parts.append(member.decompress(data[start:start + step]))
         except zlib.error:
-            return b"".join(parts), start
+            break
         if member.eof:
             return b"".join(parts), min(start + step, len(data)) - len(member.unused_data)
-    return b"".join(parts), len(data)
+    else:
+        return b"".join(parts), len(data)
+    # The failed step gave nothing: read up to it again, then byte by byte up to the damage.
+    member = zlib.decompressobj(31)
+    parts = [member.decompress(data[at:start])]
+    for place in range(start, len(data)):
+        try:
+            parts.append(member.decompress(data[place:place + 1]))
+        except zlib.error:
+            break
+    return b"".join(parts), place
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes]]:
@@ -132,6 +168,9 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, byte
     """
     at, lost = 0, 0
     while at < len(data):
+        if lost == at and data.startswith(EMPTY_MEMBER, at):
+            at = lost = at + len(EMPTY_MEMBER)
+            continue
         if data.startswith(GZIP, at):
             content, end = inflate(data, at)
             inner = [*salvage(content)]

@@ -4,6 +4,7 @@ All names, numbers, addresses and damaged archives here are made up for the test
 """
 
 import collections
+import gzip
 import os
 import random
 import re
@@ -163,3 +164,25 @@ def test_archives(spark, docs, scratch):
     damaged[whole[1][1] - 6] ^= 1
     rows = [*warc.salvage(bytes(damaged))]
     assert [bool(h) for _, _, h, _ in rows] == [True, False, True, True] and rows[1][:2] == whole[1][:2]
+
+
+def test_damaged_archives_lose_one_record(spark, docs, scratch):
+    pages = spark.createDataFrame([(i, "u", prose(i, 400)) for i in range(9)], "page_id long, url string, html string")
+    warc.write_archives(pages.coalesce(1), f"{scratch}/members")
+    for name in (n for n in os.listdir(f"{scratch}/members") if n.startswith("part")):
+        data = open(f"{scratch}/members/{name}", "rb").read()
+        whole = [*warc.salvage(data)]
+        assert gzip.decompress(data).count(b"WARC/1.0") == len(whole) and all(h for _, _, h, _ in whole)
+        for k, (start, end, _, _) in enumerate(whole):
+            damaged = bytearray(data)
+            damaged[(start + end) // 2] ^= 0xFF
+            left = [h["warc-record-id"] for _, _, h, _ in warc.salvage(bytes(damaged)) if h]
+            assert left == [h["warc-record-id"] for j, (_, _, h, _) in enumerate(whole) if j != k]
+
+
+def test_damaged_member_keeps_what_comes_before(spark):
+    text = prose(5, 900).encode()
+    member = bytearray(gzip.compress(text))
+    member[-8] ^= 1
+    assert warc.inflate(bytes(member), 0)[0] == text
+    assert [*warc.salvage(warc.EMPTY_MEMBER * 2)] == []
