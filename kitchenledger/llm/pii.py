@@ -1,11 +1,12 @@
 """Personal data in text: fixed patterns, completed by a skip-chain random field.
 
 The patterns find e-mail and IP addresses, card and phone numbers. The random
-field labels every token that holds a digit or an @ sign. Neighbouring tokens
-share a potential, and so do tokens of one document that are the same but for
-punctuation, however far apart: loopy message passing makes their labels
-agree. This finds entities again where a pattern misses their later mentions.
-Potentials are learned from what the patterns find in the whole corpus.
+field labels every token that holds a digit or an @ sign; what a pattern found
+is given. Neighbouring tokens share a potential, and so do tokens of one
+document that are the same but for punctuation, however far apart: loopy
+message passing makes their labels agree. This finds entities again where a
+pattern misses their other mentions. Potentials of shapes and neighbours are
+learned from what the patterns find in the whole corpus, without such mentions.
 """
 
 from __future__ import annotations
@@ -97,9 +98,10 @@ class Field:
     def __init__(self, texts: list[str | None]):
         self.patterns = [pattern_spans(text) if text else [] for text in texts]
         self.tokens: list[tuple[int, int, int]] = []
-        shapes, labels, chain, skip = [], [], [], []
+        shapes, labels, chain, skip, missed = [], [], [], [], []
         for row, text in enumerate(texts):
             last_of: dict[str, int] = {}
+            same: dict[str, list[int]] = {}
             spans, k, before = self.patterns[row], 0, -1
             for start, stop in marked_tokens(text) if text else []:
                 node = len(self.tokens)
@@ -115,51 +117,72 @@ class Field:
                 key = PUNCTUATION.sub("", token[:200]).lower()
                 if len(key) > 3:
                     if key in last_of:
-                        skip.append((last_of[key], node))
+                        skip.append((last_of[key], node, len(key)))
                     last_of[key] = node
+                    same.setdefault(key, []).append(node)
+            for nodes in same.values():
+                if any(labels[node] != OTHER for node in nodes):
+                    missed += [node for node in nodes if labels[node] == OTHER]
         self.shapes, self.labels = np.array(shapes, np.int64), np.array(labels, np.int64)
         self.chain = np.array(chain, np.int64).reshape(-1, 2)
-        self.skip = np.array(skip, np.int64).reshape(-1, 2)
+        skips = np.array(skip, np.int64).reshape(-1, 3)
+        self.skip, self.key_sizes = skips[:, :2], skips[:, 2]
+        # Tokens that no pattern matched, though it matched the same token elsewhere in the document.
+        self.missed = np.zeros(len(labels), bool)
+        self.missed[missed] = True
 
 
 def learn_potentials(docs: DataFrame) -> dict[str, dict[int, list[int]] | np.ndarray]:
-    """Counts of labels by token shape, and of label pairs along both sorts of edge, over all documents.
+    """Counts of labels by token shape, and of label pairs of neighbours, over all documents.
 
-    Only the counts reach the driver: at most one row per shape and label.
+    Unmatched repeats of a matched token are left out: that a pattern misses
+    them does not show that they are no personal data. Only the counts reach the
+    driver: at most one row per shape and label.
     """
     def run(batches):
         for batch in batches:
             field = Field(batch.column(0).to_pylist())
-            events = [np.stack([np.zeros_like(field.labels), field.shapes, field.labels])]
-            for sort, edges in ((1, field.chain), (2, field.skip)):
-                pairs = field.labels[edges]
-                events.append(np.stack([np.full(len(edges), sort), pairs[:, 0], pairs[:, 1]]))
+            clear = ~field.missed
+            pairs = field.labels[field.chain[clear[field.chain].all(1)]]
+            events = [np.stack([np.zeros_like(field.labels), field.shapes, field.labels])[:, clear],
+                      np.stack([np.ones(len(pairs), np.int64), pairs[:, 0], pairs[:, 1]])]
             seen, n = np.unique(np.concatenate(events, 1), axis=1, return_counts=True)
             yield pa.RecordBatch.from_arrays([*map(pa.array, seen), pa.array(n)], ["sort", "a", "b", "n"])
 
     counts = (docs.where(F.col("text").rlike("[0-9@]")).select("text")
               .mapInArrow(run, "sort long, a long, b long, n long").groupBy("sort", "a", "b").agg(F.sum("n").alias("n")))
     shapes: dict[int, list[int]] = {}
-    pairs = np.ones((3, OTHER + 1, OTHER + 1))
+    pairs = np.ones((OTHER + 1, OTHER + 1))
     for row in counts.collect():
         if row["sort"]:
-            pairs[row["sort"], row.a, row.b] += row.n
+            pairs[row.a, row.b] += row.n
         else:
             shapes.setdefault(row.a, [0] * (OTHER + 1))[row.b] = row.n
     return {"shapes": shapes, "pairs": pairs}
 
 
 def marginals(field: Field, learned: dict, rounds: int = 6) -> np.ndarray:
-    """The chance of each label for each token, by loopy sum-product message passing."""
+    """The chance of each label for each token, by loopy sum-product message passing.
+
+    Labels by pattern are fixed. Repeats that the patterns missed have at least
+    the chances of an unseen shape, whatever the size of the corpus. Equal tokens
+    agree the more strongly the longer they are, as short ones are often equal
+    by chance.
+    """
     table = {s: np.log((np.array(n) + 0.05) / (sum(n) + 0.25)) for s, n in learned["shapes"].items()}
     unseen = np.log(np.array([0.01] * OTHER + [1 - 0.01 * OTHER]))
     local = np.array([table.get(s, unseen) for s in field.shapes.tolist()]).reshape(-1, OTHER + 1)
+    local[field.missed] = np.maximum(local[field.missed], unseen)
+    given = np.flatnonzero(field.labels != OTHER)
+    local[given] = -100.0
+    local[given, field.labels[given]] = 0.0
     edges = np.concatenate([field.chain, field.skip])
     if not len(edges):
         return np.exp(local)
-    joint = learned["pairs"] / learned["pairs"].sum((1, 2), keepdims=True)
-    tie = np.log(joint / (joint.sum(2, keepdims=True) * joint.sum(1, keepdims=True)))
-    weight = np.concatenate([np.repeat(tie[1:2], len(field.chain), 0), np.repeat(tie[2:3], len(field.skip), 0)])
+    joint = learned["pairs"] / learned["pairs"].sum()
+    tie = np.log(joint / (joint.sum(1, keepdims=True) * joint.sum(0, keepdims=True)))
+    agree = np.log(10) * np.minimum(field.key_sizes - 3, 10)
+    weight = np.concatenate([np.repeat(tie[None], len(field.chain), 0), agree[:, None, None] * np.eye(OTHER + 1)])
     source = np.concatenate([edges[:, 0], edges[:, 1]])
     target = np.concatenate([edges[:, 1], edges[:, 0]])
     weight = np.concatenate([weight, weight.transpose(0, 2, 1)])

@@ -132,6 +132,17 @@ def test_personal_data(spark, docs, empty):
     assert pii.personal_data_report(empty).count() == 0
 
 
+@pytest.mark.parametrize("others", [0, 20_000])
+def test_missed_repeats_of_personal_data(spark, docs, others):
+    # Made-up numbers; the second mention has no plus sign, and the others are order numbers of its form.
+    text = "call +1-555-555-0100 at noon, that is 1.555.555.0100 and not 1.555.555.0199 of course"
+    given = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    numbers = spark.range(others).selectExpr("id + 2 as doc_id", "concat('order 1.555.', 100 + id % 900, '.', 1000 + id % 9000) as text")
+    found = by_id(pii.find_personal_data(given, pii.learn_potentials(given.union(numbers))))[1].spans
+    assert [(s.kind, text[s.start:s.stop], s.by_pattern) for s in found] == [
+        ("phone", "+1-555-555-0100", True), ("phone", "1.555.555.0100", False)]
+
+
 def test_languages(spark, docs, empty):
     rows = [(i, " ".join(random.Random(i).choices(w, k=60)), lang) for i in range(40)
             for lang, w in [(("en", WORDS), ("xx", "zrk ploq vrutz mnik dzor wexl".split()))[i % 2]]]
