@@ -1,26 +1,43 @@
 """A quality classifier: perplexity under an n-gram model of trusted text.
 
-The model is an interpolated modified Kneser-Ney trigram model. It is trained
-on a bounded sample of trusted documents; n-gram counts, continuation counts
-and back-off weights are joined by n-gram, spread over the cluster. Documents
-that the model finds more surprising than nearly all trusted ones of their
-language are rejected.
+The model is an interpolated modified Kneser-Ney trigram model of all trusted
+documents but those that set the cut-offs. Its tables stay spread over the
+cluster: in training and in scoring, counts, chances and back-off weights are
+joined by n-gram. Documents that the model finds more surprising than nearly all
+trusted ones of their language are rejected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitchenledger.llm.batches import word_hashes
 
 BEGIN, STOP = -1, -2
-MIX = np.uint64(0x9E3779B97F4A7C15)
+
+
+@dataclass(frozen=True)
+class Model:
+    """Chances of n-grams by their words, weights left in contexts, and the chance of a new word."""
+    p1: DataFrame
+    p2: DataFrame
+    p3: DataFrame
+    left2: DataFrame
+    left3: DataFrame
+    new: float
+
+
+def trigrams(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per word ``c`` of each text and its end, with the two words before it. Null texts are empty."""
+    padded = F.concat(F.array(F.lit(BEGIN), F.lit(BEGIN)).cast("array<long>"), word_hashes(F.col("text")),
+                      F.array(F.lit(STOP)).cast("array<long>"))
+    words = docs.select(*keep, padded.alias("w"))
+    grams = F.transform(F.slice("w", F.lit(3), F.size("w")), lambda c, i: F.struct(
+        F.get("w", i).alias("a"), F.get("w", i + 1).alias("b"), c.alias("c")))
+    return words.select(*keep, F.inline(grams))
 
 
 def discounts(grams: DataFrame) -> Column:
@@ -42,107 +59,57 @@ def interpolated(grams: DataFrame, context: list[str], lower: DataFrame) -> tupl
     return chances, contexts.select(*context, "left")
 
 
-def train(texts: DataFrame) -> dict[str, np.ndarray]:
-    """The model as sorted keys with log10 values; its size follows the texts given, so give a bounded sample."""
-    padded = F.concat(F.array(F.lit(BEGIN), F.lit(BEGIN)).cast("array<long>"), word_hashes(F.col("text")),
-                      F.array(F.lit(STOP)).cast("array<long>"))
-    threes = (texts.select(padded.alias("w")).select("w", F.explode(F.sequence(F.lit(0), F.size("w") - 3)).alias("i"))
-              .select(F.get("w", F.col("i")).alias("a"), F.get("w", F.col("i") + 1).alias("b"), F.get("w", F.col("i") + 2).alias("c"))
-              .groupBy("a", "b", "c").agg(F.count("*").alias("n")).checkpoint())
+def train(texts: DataFrame) -> Model | None:
+    """The model of all texts given; None without any."""
+    threes = trigrams(texts, []).groupBy("a", "b", "c").agg(F.count("*").alias("n")).checkpoint()
     twos = threes.groupBy("b", "c").agg(F.count("*").alias("n")).checkpoint()
     ones = twos.groupBy("c").agg(F.count("*").alias("n")).checkpoint()
     total = ones.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     if not total.n:
-        return {}
+        return None
     cut = ones.withColumn("cut", discounts(ones))
     spare = cut.agg(F.sum("cut")).first()[0] / total.n / (total.v + 1)
     p1 = cut.select("c", ((F.col("n") - F.col("cut")) / total.n + spare).alias("p"))
     p2, left2 = interpolated(twos, ["b"], p1)
     p3, left3 = interpolated(threes, ["a", "b"], p2)
-    model = {"new": np.array([np.log10(spare)])}
-    for name, table, columns in (("p1", p1, ["c"]), ("p2", p2, ["b", "c"]), ("p3", p3, ["a", "b", "c"]),
-                                 ("left2", left2, ["b"]), ("left3", left3, ["a", "b"])):
-        rows = table.toArrow()
-        keys = joined_key(*[rows[c].to_numpy() for c in columns])
-        order = np.argsort(keys)
-        model[name] = keys[order]
-        model[f"log_{name}"] = np.log10(rows.column(rows.num_columns - 1).to_numpy()[order]).astype(np.float32)
-    return model
-
-
-def joined_key(*words: np.ndarray) -> np.ndarray:
-    """One hash of n-grams given by their words."""
-    key = np.zeros(len(words[0]), np.uint64)
-    for word in words:
-        key = (key ^ word.view(np.uint64)) * MIX
-        key ^= key >> np.uint64(32)
-    return key
-
-
-def look_up(model: dict[str, np.ndarray], name: str, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each key is in a table of the model, and its value, 0 if not."""
-    at = np.minimum(np.searchsorted(model[name], keys), len(model[name]) - 1)
-    found = model[name][at] == keys
-    return found, np.where(found, model[f"log_{name}"][at], 0)
-
-
-def log_chances(model: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
-    """log10 of the chance of each word ``c`` after the words ``a`` and ``b``."""
-    known, value = look_up(model, "p1", joined_key(c))
-    value = np.where(known, value, model["new"][0])
-    in_two, two = look_up(model, "p2", joined_key(b, c))
-    value = np.where(in_two, two, value + look_up(model, "left2", joined_key(b))[1])
-    # A trigram can be known only where its last two words are.
-    of_three = value + look_up(model, "left3", joined_key(a, b))[1]
-    at = np.flatnonzero(in_two)
-    in_three, three = look_up(model, "p3", joined_key(a[at], b[at], c[at]))
-    of_three[at[in_three]] = three[in_three]
-    return of_three
-
-
-def perplexities(docs: DataFrame, model: dict[str, np.ndarray], keep: list[str]) -> DataFrame:
+    return Model(p1, p2, p3, left2, left3, spare)
+
+
+def log_chances(grams: DataFrame, model: Model) -> DataFrame:
+    """log10 of the chance of each distinct word ``c`` after the words ``a`` and ``b``."""
+    threes = grams.select("a", "b", "c").distinct()
+    lower = (threes.select("b", "c").distinct()
+             .join(model.p1.withColumnRenamed("p", "p1"), "c", "left")
+             .join(model.left2.withColumnRenamed("left", "left2"), "b", "left")
+             .join(model.p2.withColumnRenamed("p", "p2"), ["b", "c"], "left")
+             .select("b", "c", F.coalesce("p2", F.coalesce("left2", F.lit(1.0)) * F.coalesce("p1", F.lit(model.new))).alias("low")))
+    return (threes.join(lower, ["b", "c"])
+            .join(model.left3.withColumnRenamed("left", "left3"), ["a", "b"], "left")
+            .join(model.p3.withColumnRenamed("p", "p3"), ["a", "b", "c"], "left")
+            .select("a", "b", "c", F.log10(F.coalesce("p3", F.coalesce("left3", F.lit(1.0)) * F.col("low"))).alias("chance")))
+
+
+def perplexities(docs: DataFrame, model: Model | None, keep: list[str]) -> DataFrame:
     """Add ``log_perplexity``: minus the mean log10 chance of a text's words and its end. Null texts are empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    given = docs.select(*keep, word_hashes(F.col("text")).alias("hashes"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                column = part.column(len(keep))
-                lengths = pc.list_value_length(column).to_numpy().astype(np.int64) + 3
-                words = np.full(lengths.sum(), BEGIN, np.int64)
-                stops = np.cumsum(lengths) - 1
-                inside = np.ones(len(words), bool)
-                inside[stops] = inside[stops - lengths + 1] = inside[stops - lengths + 2] = False
-                words[inside] = column.flatten().to_numpy()
-                words[stops] = STOP
-                last = np.ones(len(words), bool)
-                last[stops - lengths + 1] = last[stops - lengths + 2] = False
-                at = np.flatnonzero(last)
-                chances = log_chances(shared.value, words[at - 2], words[at - 1], words[at]) if shared.value else np.zeros(len(at))
-                owner = np.repeat(np.arange(len(lengths)), lengths - 2)
-                mean = -np.bincount(owner, chances, len(lengths)) / (lengths - 2)
-                yield pa.RecordBatch.from_arrays([part.column(i) for i in range(len(keep))] + [pa.array(mean)],
-                                                 [*keep, "log_perplexity"])
-
-    kinds = {name: kind for name, kind in docs.select(*keep).dtypes}
-    return given.mapInArrow(run, ", ".join(f"`{k}` {kinds[k]}" for k in keep) + ", log_perplexity double")
-
-
-def classify(docs: DataFrame, labels: DataFrame, sample: int = 1000, share: float = 0.99) -> DataFrame:
+    if model is None:
+        return docs.select(*keep, F.lit(0.0).alias("log_perplexity"))
+    grams = trigrams(docs.withColumn("__row", F.monotonically_increasing_id()), ["__row", *keep])
+    return (grams.join(log_chances(grams, model), ["a", "b", "c"]).groupBy("__row", *keep)
+            .agg((-F.avg("chance")).alias("log_perplexity")).drop("__row"))
+
+
+def classify(docs: DataFrame, labels: DataFrame, held_out: float = 0.1, share: float = 0.99) -> DataFrame:
     """Per document: ``log_perplexity``, the cut-off of its language, and whether it is ``kept``.
 
-    Trusted are documents labelled as good and not toxic. About ``sample`` of
-    them, half at most, train the model. The cut-off is the ``share`` quantile
-    over all other trusted documents of the language, or over all languages
-    where it has none. Without any trusted text everything is kept.
+    Trusted are documents labelled as good and not toxic. All train the model but
+    a part of ``held_out``, which sets the cut-offs, as a model finds the texts it
+    learned from too likely. The cut-off is the ``share`` quantile over those of
+    the language, or over all languages where it has none. Without any trusted
+    text everything is kept.
     """
     trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
-    part = min(0.5, sample / max(1, trusted.count()))
-    learnt = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < part * 1_000_000
-    drawn = trusted.where(learnt)
-    model = train(docs.join(F.broadcast(drawn), "doc_id", "left_semi"))
+    learnt = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) >= held_out * 1_000_000
+    model = train(docs.join(trusted.where(learnt), "doc_id", "left_semi"))
     scored = perplexities(docs, model, ["doc_id", "lang"]).checkpoint()
     usual = scored.join(trusted.where(~learnt), "doc_id", "left_semi")
     by_language = usual.groupBy(F.col("lang").alias("of_lang")).agg(

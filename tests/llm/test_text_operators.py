@@ -161,6 +161,16 @@ def test_language_models(spark, docs, empty, texts):
     assert all(r.kept for r in quality_model.classify(docs, labels.limit(0)).collect())
 
 
+def test_all_trusted_text_is_learned(spark, docs):
+    text = "repeat(concat('a', id % 3000, ' b', id % 3000, ' c', id % 3000, ' '), 2) as text"
+    given = spark.range(6000).selectExpr("id as doc_id", text, "'en' as lang")
+    strange = spark.createDataFrame([(9000, "x y z", "en")], "doc_id long, text string, lang string")
+    labels = spark.range(3000).selectExpr("id as doc_id", "1 as quality", "0 as toxic")
+    found = by_id(quality_model.classify(given.union(strange), labels))
+    known = [i for i in range(3000, 6000) if found[i].log_perplexity < found[9000].log_perplexity - 0.3]
+    assert len(found) == 6001 and len(known) > 2500
+
+
 def test_archives(spark, docs, scratch):
     pages = spark.createDataFrame([(1, "http://a.example/ b", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u", None), (4, "u", "")],
                                   "page_id long, url string, html string")
