@@ -1,12 +1,10 @@
-"""Byte-pair encoding and decoding with a compiled tokenization automaton.
-
-The states of the automaton are the tokens last emitted; an arc for token t
-leaves state u when u and t can stand side by side in an encoding. Merges are
-applied to the automaton one after another, in rank order. The gadget of merge
-(a, b) -> ab removes arc b behind a, adds arc ab wherever arc a is, and lets
-ab continue as b did. ``arc`` unrolls these gadgets for one pair of tokens, so
-that only the arcs that a corpus uses are ever built; they are then kept in a
-table. Every word has exactly one path, which is its encoding.
+"""Byte-pair encoding and decoding by a search over pairs of tokens.
+
+Two tokens can stand side by side in an encoding unless the merges would have
+joined them or parts of them otherwise. ``arc`` decides this for one pair from
+the merges that made its tokens, at the pair's first use; the answers are kept
+in a table. A word is encoded by trying the longest token first and going back
+where no token may follow. Only one path leads to its end: its encoding.
 """
 
 from __future__ import annotations
