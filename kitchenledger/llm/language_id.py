@@ -129,11 +129,13 @@ def train_automata(docs: DataFrame, letters: int = 30_000, in_all: int = 300_000
 
     The sample is bounded: pieces of 400 characters, chosen by a hash from
     every part of the labelled texts, about ``letters`` characters per language
-    and ``in_all`` over all languages together. Rows without text or language
-    teach nothing.
+    and ``in_all`` over all languages together. Copies of a text or piece count
+    once; what exceeds the bound is left out in the order of the pieces' hashes.
+    Rows without text or language teach nothing.
     """
     labelled = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0))
-    sizes = {row.lang: row.n for row in labelled.groupBy("lang").agg(F.sum(F.length("text")).alias("n")).collect()}
+    sizes = {row.lang: row.n for row in labelled.select("lang", F.xxhash64("text"), F.length("text").alias("size"))
+             .distinct().groupBy("lang").agg(F.sum("size").alias("n")).collect()}
     if not sizes:
         return {}
     share = min(letters, in_all // len(sizes))
@@ -141,10 +143,10 @@ def train_automata(docs: DataFrame, letters: int = 30_000, in_all: int = 300_000
     drawn = F.filter(F.sequence(F.lit(0), ((F.length("text") - 1) / 400).cast("int")), lambda i: F.pmod(
         F.xxhash64(F.col("text"), i), F.lit(1_000_000)) < chosen * 1_000_000)
     pieces = labelled.select("lang", "text", F.explode(drawn).alias("i")).select(
-        "lang", F.col("text").substr(F.col("i") * 400 + 1, F.lit(400)).alias("piece"))
+        "lang", F.col("text").substr(F.col("i") * 400 + 1, F.lit(400)).alias("piece")).distinct().withColumn("place", F.xxhash64("piece"))
 
     def build(group: pd.DataFrame) -> pd.DataFrame:
-        symbols, _, _ = symbols_of(pa.array(sorted(group["piece"]), pa.string()))
+        symbols, _, _ = symbols_of(pa.array(group.sort_values(["place", "piece"])["piece"].tolist(), pa.string()))
         table = suffix_automaton(symbols.tobytes()[:32_000])
         return pd.DataFrame({"lang": [group["lang"].iloc[0]], "arcs": [table.tobytes()]})
 

@@ -153,6 +153,13 @@ def test_languages(spark, docs, empty):
     assert language_id.held_out_languages(empty).count() == 0
 
 
+def test_copies_teach_a_language_once(spark, docs):
+    texts = [("a" + prose(i, 300), "en") for i in range(5)]
+    plain, copied = (language_id.train_automata(spark.createDataFrame(rows, "text string, lang string"))["en"].tolist()
+                     for rows in (texts, texts + texts[:1] * 100))
+    assert plain == copied
+
+
 def test_language_models(spark, docs, empty, texts):
     scored = by_id(class_model.held_out_scores(docs))
     assert scored[4].n_tokens == 1 and scored[9].n_tokens == 3001 and class_model.held_out_scores(empty).count() == 0
