@@ -6,7 +6,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kitchenledger.llm import bpe, class_model, decontamination, language_id, near_duplicates, pii, quality_model, quality_rules, repeated_passages, warc
+from kitchenledger.llm import (bpe, centroids, class_model, decontamination, language_id, near_duplicates, pii,
+                               quality_model, quality_rules, repeated_lines, repeated_passages, warc)
 from kitchenledger.session import checkpoint_root
 
 
@@ -77,3 +78,13 @@ def trusted_likeness(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the passages of earlier ones."""
     return repeated_passages.passage_report(read_table(spark, root, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every embedding vector, and how tight the clusters are."""
+    return centroids.cluster_vectors(read_table(spark, root, "embeddings"))
+
+
+def repeated_lines_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the lines that repeat across documents."""
+    return repeated_lines.line_report(read_table(spark, root, "documents"))
