@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kitchenledger.operators import cleaning
-from kitchenledger.plans import (approximate, couriers, ingredients, menu, orders, pricing,
-                                 quality, ratings, reports, tables, trends)
-from kitchenledger.sources.catalog import dataset_database, overwrite_table
+from kitchenledger.plans import (approximate, couriers, duty, forecasts, ingredients, menu, orders,
+                                 pricing, quality, ratings, refresh, reports, tables, trends)
+from kitchenledger.sources.catalog import dataset_database, publish_table
 from kitchenledger.sources.raw import read_raw
 from kitchenledger.streaming import jobs as streams
 
@@ -155,13 +155,13 @@ def courier_success_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Typed deliveries, written to their own table; the raw export is untouched."""
-    return overwrite_table(_clean_deliveries(spark, root), "clean_deliveries",
+    return publish_table(_clean_deliveries(spark, root), "clean_deliveries",
                            dataset_database(root))
 
 
 def clean_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """Typed order lines, written to their own table; the raw export is untouched."""
-    return overwrite_table(_lines(spark, root), "clean_order_lines", dataset_database(root))
+    return publish_table(_lines(spark, root), "clean_order_lines", dataset_database(root))
 
 
 def delivered_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -178,7 +178,7 @@ def line_modifiers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def courier_registry(spark: SparkSession, root: str) -> DataFrame:
-    return overwrite_table(cleaning.courier_registry(read_raw(spark, root, "couriers")),
+    return publish_table(cleaning.courier_registry(read_raw(spark, root, "couriers")),
                            "courier_registry", dataset_database(root))
 
 
@@ -314,7 +314,7 @@ def unknown_menu_references(spark: SparkSession, root: str) -> DataFrame:
 def unreadable_delivery_values(spark: SparkSession, root: str) -> DataFrame:
     """Flagged delivered orders, written to a quarantine table."""
     flagged = quality.unreadable_delivery_values(read_raw(spark, root, "deliveries"))
-    return overwrite_table(flagged, "delivery_quarantine", dataset_database(root))
+    return publish_table(flagged, "delivery_quarantine", dataset_database(root))
 
 
 def pickup_before_order(spark: SparkSession, root: str) -> DataFrame:
@@ -375,6 +375,11 @@ def load_raw_tables(spark: SparkSession, root: str) -> DataFrame:
     return tables.load_raw_tables(spark, root, dataset_database(root))
 
 
+def kitchen_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Load the exports, publish cleaned tables and daily figures, and account for every row."""
+    return refresh.kitchen_refresh(spark, root, dataset_database(root))
+
+
 def add_product(spark: SparkSession, root: str) -> DataFrame:
     """Add the all-ingredient menu item to the catalog menu tables, once."""
     return menu.add_product(read_raw(spark, root, "products"), read_raw(spark, root, "recipes"),
@@ -425,6 +430,10 @@ def stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     return streams.run_daily_revenue(spark, root, dataset_database(root))
 
 
+def live_order_status(spark: SparkSession, root: str) -> DataFrame:
+    return streams.run_live_order_status(spark, root, dataset_database(root))
+
+
 # Planning offers and staff
 
 def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
@@ -445,3 +454,28 @@ def menu_item_margin(spark: SparkSession, root: str) -> DataFrame:
 
 def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_arrival_profile(read_raw(spark, root, "arrivals"))
+
+
+# Couriers on duty
+
+def courier_shifts(spark: SparkSession, root: str) -> DataFrame:
+    return duty.courier_shifts(read_raw(spark, root, "shifts"), _delivered(spark, root))
+
+
+def idle_share_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return duty.idle_share_by_hour(read_raw(spark, root, "shifts"), _delivered(spark, root))
+
+
+def free_couriers_per_order(spark: SparkSession, root: str) -> DataFrame:
+    return duty.free_couriers_per_order(read_raw(spark, root, "order_lines"), read_raw(spark, root, "shifts"),
+                                        _delivered(spark, root))
+
+
+# Estimates ahead of time
+
+def delivery_time_estimates(spark: SparkSession, root: str) -> DataFrame:
+    return forecasts.delivery_time_estimates(_delivered(spark, root), dataset_database(root))
+
+
+def ingredient_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecasts.ingredient_forecast(ingredient_usage_weekly(spark, root))

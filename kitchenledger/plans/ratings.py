@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from kitchenledger.operators.orders import delivered_order_facts
 from kitchenledger.plans.couriers import speed_kmh
-from kitchenledger.sources.catalog import (DEFAULT_DATABASE, append_table, overwrite_table,
-                                           read_table)
+from kitchenledger.sources.catalog import DEFAULT_DATABASE, append_table, publish_table, read_table
 from kitchenledger.sources.schemas import RATINGS
 from kitchenledger.session import checkpoint_root
 
@@ -82,7 +81,7 @@ def record_ratings(ratings: DataFrame, database: str = DEFAULT_DATABASE,
     # Materialise what to append before writing to a table the plan reads from.
     checkpoint_root(spark)
     append_table(fresh.checkpoint(), recorded, database)
-    overwrite_table(rejected_ratings(ratings), rejected, database)
+    publish_table(rejected_ratings(ratings), rejected, database)
     return valid
 
 
@@ -112,8 +111,7 @@ def latest_rating_per_order(ratings: DataFrame, database: str = DEFAULT_DATABASE
                          database)
     merged = latest_ratings(valid_submissions(ratings).unionByName(
         current.select(*RATING_COLUMNS)))
-    checkpoint_root(spark)
-    return overwrite_table(merged.checkpoint(), table, database)
+    return publish_table(merged, table, database)
 
 
 def derive_ratings(lines: DataFrame, clean_deliveries: DataFrame) -> DataFrame:
@@ -150,5 +148,5 @@ def delivery_report_derived(lines: DataFrame, delivered: DataFrame) -> DataFrame
 
 def write_report(report: DataFrame, database: str = DEFAULT_DATABASE,
                  table: str = REPORT_TABLE) -> DataFrame:
-    return overwrite_table(report, table, database)
+    return publish_table(report, table, database)
 

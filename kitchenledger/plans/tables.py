@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from kitchenledger.sources.catalog import publish_table
+from kitchenledger.sources.catalog import publish, read_version, write_version
 from kitchenledger.sources.raw import read_raw, table_location
 from kitchenledger.sources.schemas import RAW_SCHEMAS
 
@@ -49,7 +49,7 @@ BUCKET_KEYS = {"order_lines": "order_id", "deliveries": "order_id", "ratings": "
 
 def load_raw_tables(spark: SparkSession, root: str, database: str,
                     buckets: int | None = None) -> DataFrame:
-    """Write each raw export as a table of the same name, replacing earlier contents.
+    """Write each raw export as a table of the same name, replacing earlier contents of all at once.
 
     Rows are kept exactly as read. Order lines, deliveries and ratings are
     bucketed by ``order_id`` into ``buckets`` buckets (default: the session's
@@ -61,15 +61,15 @@ def load_raw_tables(spark: SparkSession, root: str, database: str,
         buckets = int(setting) if setting.isdigit() else 200
     for name in RAW_SCHEMAS:
         check_export_schema(spark, root, name)
-    counts = []
+    counts, versions = [], []
     for name in RAW_SCHEMAS:
-        source = read_raw(spark, root, name)
-        table = publish_table(source, name, database, BUCKET_KEYS.get(name), buckets)
-        written = table.count()
-        read = source.count()
+        source, key = read_raw(spark, root, name), BUCKET_KEYS.get(name)
+        versions.append(write_version(source, name, database, key, buckets if key else 0))
+        written, read = read_version(spark, versions[-1]).count(), source.count()
         if written != read:
             raise RuntimeError(f"{name}: read {read} rows but wrote {written}")
         counts.append((name.lower(), written))
+    publish(spark, versions, database)
     schema = T.StructType([T.StructField("table_name", T.StringType(), False),
                            T.StructField("n_rows", T.LongType(), False)])
     return spark.createDataFrame(counts, schema)

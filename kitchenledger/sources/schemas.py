@@ -41,6 +41,8 @@ INGREDIENTS = _schema(("ingredient_id", _L), ("ingredient_name", _S))
 
 ARRIVALS = _schema(("order_id", _L), ("source", _S), ("event_time", _TS), ("received_at", _TS))
 
+SHIFTS = _schema(("courier_id", _L), ("shift_start", _TS), ("shift_minutes", _I))
+
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "order_lines": ORDER_LINES,
     "deliveries": DELIVERIES,
@@ -51,8 +53,8 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "ingredients": INGREDIENTS,
 }
 
-# The intake log is read where lateness is measured; it is not one of the loaded tables.
-LOG_SCHEMAS: dict[str, T.StructType] = {"arrivals": ARRIVALS}
+# The intake log and the shifts are read where they are needed; they are not among the loaded tables.
+LOG_SCHEMAS: dict[str, T.StructType] = {"arrivals": ARRIVALS, "shifts": SHIFTS}
 
 DISTANCE_TYPE = T.DecimalType(9, 2)
 SPEED_TYPE = T.DecimalType(10, 2)

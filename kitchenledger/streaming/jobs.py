@@ -18,6 +18,7 @@ from kitchenledger.functions.money import line_price
 from kitchenledger.functions.text import is_missing
 from kitchenledger.operators.cleaning import type_deliveries
 from kitchenledger.plans.ratings import RATING_COLUMNS, rejection_reason
+from kitchenledger.sources.catalog import publish_table
 from kitchenledger.sources.schemas import MONEY_TYPE
 from kitchenledger.streaming.sources import (batch_keyed, overwrite_each_batch, stream_paths,
                                              stream_table)
@@ -46,32 +47,23 @@ def _append_files(df: DataFrame, path: str, checkpoint: str):
 
 # Order volume per 15-minute window
 
-def window_items(lines: DataFrame) -> DataFrame:
-    """Running line count per window of order time."""
-    start = F.window("order_time", WINDOW).start.alias("window_start")
-    return lines.groupBy(start).agg(F.count(F.lit(1)).alias("n_items"))
-
-
 def window_orders(lines: DataFrame) -> DataFrame:
-    """Running distinct-order count per window: first sightings of (window, order) counted."""
-    start = F.window("order_time", WINDOW).start.alias("window_start")
-    firsts = lines.select(start, "order_id").dropDuplicates(["window_start", "order_id"])
-    return firsts.groupBy("window_start").agg(F.count(F.lit(1)).alias("n_orders"))
+    """Lines of each order per window of order time."""
+    return lines.groupBy(F.window("order_time", WINDOW).start.alias("window_start"), "order_id") \
+        .agg(F.count(F.lit(1)).alias("n"))
 
 
 def run_order_volume_windows(spark: SparkSession, root: str, database: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each micro-batch is kept as counts per window and order; lines of one order may come in several."""
     lines = stream_table(spark, root, "order_lines", max_files_per_trigger)
-    items_out, items_cp = stream_paths(spark, database, "stream_window_items")
-    orders_out, orders_cp = stream_paths(spark, database, "stream_window_orders")
-    _finish(_complete_to(window_items(lines), items_out, items_cp),
-            _complete_to(window_orders(lines), orders_out, orders_cp))
-    items = spark.read.parquet(items_out)
-    orders = spark.read.parquet(orders_out)
-    return items.join(orders, "window_start").select(
-        "window_start",
-        (F.col("window_start") + F.expr(f"INTERVAL {WINDOW}")).alias("window_end"),
-        "n_items", "n_orders")
+    out, cp = stream_paths(spark, database, "stream_window_orders")
+    keep = batch_keyed(out)
+    _finish(lines.writeStream.foreachBatch(lambda batch, batch_id: keep(window_orders(batch), batch_id))
+            .option("checkpointLocation", cp).trigger(availableNow=True).start())
+    per_order = spark.read.parquet(out).groupBy("window_start", "order_id").agg(F.sum("n").alias("n"))
+    return per_order.groupBy("window_start").agg(F.sum("n").alias("n_items"), F.count(F.lit(1)).alias("n_orders")).select(
+        "window_start", (F.col("window_start") + F.expr(f"INTERVAL {WINDOW}")).alias("window_end"), "n_items", "n_orders")
 
 
 # Deliveries, each order once
@@ -169,3 +161,37 @@ def run_daily_revenue(spark: SparkSession, root: str, database: str,
     return deltas.groupBy("order_date").agg(
         F.sum("n_items").cast("bigint").alias("n_items"),
         F.sum("revenue").cast(MONEY_TYPE).alias("revenue"))
+
+
+# The current status of every order from two streams
+
+STATUS_TABLE = "order_status"
+
+
+def order_events(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """What each row says of its order: lines that it waits, delivery rows that it is finished."""
+    status = F.when(is_missing("cancellation"), "delivered").otherwise("cancelled")
+    waiting = lines.select("order_id", F.lit(False).alias("finished"), F.lit("waiting").alias("status"),
+                           F.lit(None).cast("bigint").alias("courier_id"))
+    return waiting.unionByName(deliveries.select("order_id", F.lit(True).alias("finished"), status.alias("status"), "courier_id"))
+
+
+def latest_status(events: DataFrame) -> DataFrame:
+    """One row per order. Finished beats waiting, so the order of arrival does not matter and repeats change nothing."""
+    return events.groupBy("order_id").agg(F.max(F.struct("finished", "status", "courier_id")).alias("s")).select("order_id", "s.*")
+
+
+def run_live_order_status(spark: SparkSession, root: str, database: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Follow both streams and publish the status table.
+
+    A micro-batch is kept as one row per order that it mentions, under its own
+    id, so no order stays in memory between batches, finished or not.
+    """
+    events = order_events(stream_table(spark, root, "order_lines", max_files_per_trigger),
+                          stream_table(spark, root, "deliveries", max_files_per_trigger))
+    out, cp = stream_paths(spark, database, "stream_order_status")
+    keep = batch_keyed(out)
+    _finish(events.writeStream.foreachBatch(lambda batch, batch_id: keep(latest_status(batch), batch_id))
+            .option("checkpointLocation", cp).trigger(availableNow=True).start())
+    return publish_table(latest_status(spark.read.parquet(out)).drop("finished"), STATUS_TABLE, database)

@@ -29,3 +29,9 @@ STREAM_DAILY_REVENUE = f"""WITH {DELIVERED_LINES_CTE}
 SELECT CAST(order_time AS DATE) AS order_date, count(*) AS n_items,
        CAST(sum(CASE WHEN product_id = 1 THEN 12 ELSE 10 END) AS DECIMAL(18, 2)) AS revenue
 FROM delivered_lines GROUP BY 1"""
+
+LIVE_ORDER_STATUS = f"""WITH {CLEAN_DELIVERIES_CTE},
+seen AS (SELECT order_id FROM order_lines UNION SELECT order_id FROM deliveries)
+SELECT s.order_id, CASE WHEN d.order_id IS NULL THEN 'waiting' WHEN d.cancelled THEN 'cancelled' ELSE 'delivered' END AS status,
+       d.courier_id
+FROM seen s LEFT JOIN clean_deliveries d ON d.order_id = s.order_id"""

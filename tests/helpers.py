@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("order_lines", "deliveries", "couriers", "ratings", "products", "recipes", "ingredients",
-          "arrivals")
+          "arrivals", "shifts")
 
 
 def data_root(name: str) -> str:

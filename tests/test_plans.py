@@ -30,6 +30,7 @@ READ_ONLY = [
     "product_change_rate", "approx_distinct_customers_daily", "approx_duration_quantiles",
     "approx_top_extras", "prep_time_trend", "courier_speed_trend", "items_bought_together",
     "courier_idle_gaps", "peak_deliveries_by_hour", "menu_item_margin",
+    "courier_shifts", "idle_share_by_hour", "free_couriers_per_order", "ingredient_forecast",
 ]
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",

@@ -43,6 +43,7 @@ CASES = [
     ("stream_courier_live_counts", ["deliveries"], None),
     ("stream_ratings_validation", ["ratings"], "record_ratings"),
     ("stream_daily_revenue", ["order_lines", "deliveries"], None),
+    ("live_order_status", ["order_lines", "deliveries"], None),
 ]
 
 
@@ -54,7 +55,8 @@ def test_restart_matches_batch(spark, scratch, name, streamed, batch):
            "stream_delivery_dedup": streams.run_delivery_dedup,
            "stream_courier_live_counts": streams.run_courier_live_counts,
            "stream_ratings_validation": streams.run_ratings_validation,
-           "stream_daily_revenue": streams.run_daily_revenue}[name]
+           "stream_daily_revenue": streams.run_daily_revenue,
+           "live_order_status": streams.run_live_order_status}[name]
     db = dataset_database(root)
     land(0, 2)
     run(spark, root, db, max_files_per_trigger=1)

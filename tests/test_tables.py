@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from kitchenledger import jobs
-from kitchenledger.plans import menu, ratings, tables
+from kitchenledger.plans import menu, ratings, refresh, tables
+from kitchenledger.sources import catalog
 from kitchenledger.sources.catalog import dataset_database, qualified
 from kitchenledger.sources.raw import read_raw
 from seed import RATINGS, write_exports
@@ -139,3 +140,55 @@ def test_load_raw_tables_accepts_lossless_widening(spark, scratch):
     counts = {r.table_name: r.n_rows for r in jobs.load_raw_tables(spark, root).collect()}
     assert counts["couriers"] == 2
     assert [r.courier_id for r in jobs.courier_registry(spark, root).orderBy("courier_id").collect()] == [1, 2]
+
+
+def test_a_stopped_merge_keeps_the_current_ratings(spark, scratch, monkeypatch):
+    root = write_exports(scratch, replace={"ratings": SUBMISSIONS})
+    db = dataset_database(root)
+    before = sorted(map(tuple, jobs.latest_rating_per_order(spark, root).collect()))
+
+    def stop(*_):
+        raise InterruptedError
+
+    # The merge is written, but the run ends before it is published.
+    monkeypatch.setattr(catalog, "publish", stop)
+    write_exports(scratch, replace={"ratings": [(101, 1, 1, 1, T(2021, 1, 1))]})
+    with pytest.raises(InterruptedError):
+        jobs.latest_rating_per_order(spark, root)
+    assert sorted(map(tuple, catalog.read_loaded(spark, ratings.CURRENT_TABLE, db).collect())) == before
+
+
+def test_tables_are_found_without_the_catalog_that_wrote_them(spark, scratch):
+    root = write_exports(scratch)
+    db = dataset_database(root)
+    tables.load_raw_tables(spark, root, db, buckets=4)
+    tables.load_raw_tables(spark, root, db, buckets=4)
+    for table in spark.catalog.listTables(db):  # their folders stay
+        spark.sql(f"DROP TABLE {qualified(table.name, db)}")
+    assert catalog.read_loaded(spark, "order_lines", db).count() == 14
+    assert len(catalog.read_loaded(spark, "order_lines", db).inputFiles()) <= 4
+    assert catalog.replaced_folders(spark, db).count() == 7
+    with pytest.raises(LookupError):
+        catalog.read_loaded(spark, "never_loaded", db)
+
+
+def test_refresh_publishes_everything_together(spark, scratch, monkeypatch):
+    root = write_exports(scratch, replace={"ratings": SUBMISSIONS})
+    db = dataset_database(root)
+    first = {r.table_name: tuple(r)[1:] for r in jobs.kitchen_refresh(spark, root).collect()}
+    assert first["ratings"] == (11, 1, 7, 3) and first["order_lines"] == (14, 0, 0, 14)
+    published = refresh.published_database(db)
+    names = [*refresh.CLEANING, refresh.QUARANTINE, refresh.FIGURES]
+    rows = {name: sorted(map(str, catalog.read_loaded(spark, name, published).collect())) for name in names}
+    assert len(rows[refresh.QUARANTINE]) == 7
+    assert rows[refresh.FIGURES] == sorted(map(str, jobs.daily_kpis(spark, root).collect()))
+
+    # A run over more orders that stops while it writes the figures changes no published table.
+    write_exports(scratch, extra={"order_lines": [(99, 101, 1, "", "", T(2020, 2, 1))]})
+    with monkeypatch.context() as stopped:
+        stopped.setattr(refresh, "daily_kpis", lambda *_: spark.sql("select raise_error('stop') as day"))
+        with pytest.raises(Exception, match="stop"):
+            jobs.kitchen_refresh(spark, root)
+    for name in names:
+        assert sorted(map(str, catalog.read_loaded(spark, name, published).collect())) == rows[name]
+    assert {r.table_name: r.n_published for r in jobs.kitchen_refresh(spark, root).collect()}["order_lines"] == 15
