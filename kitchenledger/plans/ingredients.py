@@ -2,7 +2,7 @@
 
 Menu tables (products, recipes, ingredients) are short lookup tables. The
 line-level functions take the *raw* order lines. Labels look names up in maps
-built from the menu tables, so the lines are projected and never shuffled.
+built from the menu tables, so the lines are never shuffled.
 Usage totals are counted per distinct raw signature (see
 ``operators.signatures``) and weighted by how many delivered lines hold it.
 """
@@ -17,7 +17,8 @@ from kitchenledger.functions.lists import effective_recipe
 from kitchenledger.functions.text import id_list
 from kitchenledger.functions.time import period_start
 from kitchenledger.operators.cleaning import LINE_COLUMNS, delivered_lines, recipe_lists
-from kitchenledger.operators.signatures import signatures
+from kitchenledger.operators.signatures import SIGNATURE, signatures
+from kitchenledger.session import checkpoint_root
 
 
 def _names(ingredients: DataFrame) -> DataFrame:
@@ -74,15 +75,13 @@ def _lookup(table: DataFrame, key: str, value: str) -> Column:
     return entries.agg(F.map_from_entries(F.collect_list(F.struct(key, value)))).scalar()
 
 
-def _with_menu(raw_lines: DataFrame, products: DataFrame, ingredients: DataFrame,
-               **more: Column) -> DataFrame:
+def _with_menu(raw_lines: DataFrame, products: DataFrame, ingredients: DataFrame) -> DataFrame:
     """Lines with their id lists, product name and the map of ingredient names."""
     return raw_lines.select(
         *LINE_COLUMNS, id_list("exclusions").alias("excluded"), id_list("extras").alias("added"),
         F.try_element_at(_lookup(products, "product_id", "product_name"),
                          F.col("product_id")).alias("product_name"),
-        _lookup(ingredients, "ingredient_id", "ingredient_name").alias("names"),
-        *[column.alias(name) for name, column in more.items()])
+        _lookup(ingredients, "ingredient_id", "ingredient_name").alias("names"))
 
 
 def line_description(raw_lines: DataFrame, products: DataFrame,
@@ -109,14 +108,17 @@ def _effective(sigs: DataFrame, recipes: DataFrame) -> DataFrame:
         .drop("ingredient_ids")
 
 
-def line_ingredient_list(raw_lines: DataFrame, products: DataFrame, recipes: DataFrame,
-                         ingredients: DataFrame) -> DataFrame:
-    """Each raw line's ingredients after its changes, sorted, repeats as 'Nx' prefixes."""
-    recipe = F.try_element_at(_lookup(recipe_lists(recipes), "product_id", "ingredient_ids"),
-                              F.col("product_id"))
-    lines = _with_menu(raw_lines, products, ingredients,
-                       recipe=F.coalesce(recipe, F.array().cast(T.ArrayType(T.LongType()))))
-    used = lines.withColumn("used", effective_recipe(F.col("recipe"), F.col("excluded"), F.col("added")))
+def _ingredient_texts(lines: DataFrame, products: DataFrame, recipes: DataFrame, ingredients: DataFrame,
+                      known: Column) -> DataFrame:
+    """Add ``ingredient_list`` to raw lines: ``known`` where it is not null, else worked out."""
+    missing = known.isNull()
+    recipe = F.try_element_at(_lookup(recipe_lists(recipes), "product_id", "ingredient_ids"), F.col("product_id"))
+    # What is worked out here is null, and costs nothing, where the text is known.
+    rows = lines.withColumns({
+        "names": _lookup(ingredients, "ingredient_id", "ingredient_name"),
+        "recipe": F.when(missing, F.coalesce(recipe, F.array().cast(T.ArrayType(T.LongType()))))})
+    used = F.when(missing, effective_recipe(F.col("recipe"), id_list("exclusions"), id_list("extras")))
+    rows = rows.withColumn("used", used)
 
     def entry(i: Column) -> Column:
         name = F.try_element_at("names", i)
@@ -125,8 +127,26 @@ def line_ingredient_list(raw_lines: DataFrame, products: DataFrame, recipes: Dat
         return F.struct(F.lower(name).alias("k"), name.alias("name"), label.alias("label"))
 
     entries = F.filter(F.transform(F.array_distinct("used"), entry), lambda e: e["name"].isNotNull())
-    return used.select(*LINE_COLUMNS, F.concat(
-        F.col("product_name"), F.lit(": "), _sorted_join(entries, "label")).alias("ingredient_list"))
+    product = F.try_element_at(_lookup(products, "product_id", "product_name"), F.col("product_id"))
+    worked_out = F.when(missing, F.concat(product, F.lit(": "), _sorted_join(entries, "label")))
+    return rows.withColumn("ingredient_list", F.coalesce(known, worked_out)).drop("names", "recipe", "used")
+
+
+def line_ingredient_list(raw_lines: DataFrame, products: DataFrame, recipes: DataFrame,
+                         ingredients: DataFrame, common: int = 20_000) -> DataFrame:
+    """Each raw line's ingredients after its changes, sorted, repeats as 'Nx' prefixes.
+
+    Most lines order an item in one of a few ways. The texts of the ``common``
+    most frequent ways are worked out once and broadcast, so lines are neither
+    shuffled nor parsed again; the text of any other line is worked out in place.
+    """
+    checkpoint_root(raw_lines.sparkSession)
+    often = raw_lines.groupBy(*SIGNATURE).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), *SIGNATURE).limit(common)
+    texts = _ingredient_texts(often, products, recipes, ingredients, F.lit(None).cast("string")).select(
+        *[F.col(c).alias(f"of_{c}") for c in SIGNATURE], F.col("ingredient_list").alias("known")).checkpoint()
+    same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in SIGNATURE]
+    lines = raw_lines.join(F.broadcast(texts), same[0] & same[1] & same[2], "left")
+    return _ingredient_texts(lines, products, recipes, ingredients, F.col("known")).select(*LINE_COLUMNS, "ingredient_list")
 
 
 def _usage(sig_counts: DataFrame, recipes: DataFrame, keys: list[str]) -> DataFrame:

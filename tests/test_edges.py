@@ -3,7 +3,11 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from kitchenledger import jobs
+from kitchenledger.plans.ingredients import line_ingredient_list
+from kitchenledger.sources.raw import read_raw
 from seed import DELIVERIES, ORDER_LINES, write_exports
 
 T = dt.datetime
@@ -116,3 +120,10 @@ def test_hours_ignore_session_time_zone(spark, scratch):
         assert jobs.daily_volume(spark, root).first().order_date == dt.date(2022, 3, 27)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+@pytest.mark.parametrize("common", [1, 3])
+def test_rare_orderings_get_the_same_ingredient_lists(spark, seed_root, common):
+    tables = [read_raw(spark, seed_root, t) for t in ("order_lines", "products", "recipes", "ingredients")]
+    few, all_known = (sorted(map(str, line_ingredient_list(*tables, common=n).collect())) for n in (common, 1000))
+    assert few == all_known

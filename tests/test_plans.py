@@ -74,6 +74,6 @@ def test_menu_tables_are_broadcast_not_lines(spark):
 
 @pytest.mark.parametrize("name", ["line_description", "line_ingredient_list"])
 def test_labels_do_not_shuffle_lines(spark, name):
-    """Only the menu lookups, which are subqueries, may exchange rows."""
+    """Only the menu lookups, which are subqueries, and broadcasts of finished labels may exchange rows."""
     main = plan_text(getattr(jobs, name)(spark, data_root("sf0.001"))).split("===== Subqueries =====")[0]
-    assert "Exchange" not in main
+    assert "Exchange" not in main.replace("BroadcastExchange", "")
