@@ -1,17 +1,21 @@
 """Find benchmark items in documents, also where the copy was edited.
 
-Windows of an item's size are taken wherever a document shares several short
-runs of characters with the benchmark. Each window and item is embedded by
-random walks (CGK): two texts a few edits apart give outputs that differ in
-few places. Hashes of sampled output places then bring windows and items
-together, and an exact edit distance confirms every match.
+Windows of an item's size are taken wherever a document shares some runs of
+seven characters with the item, more for longer items. Each window and item is
+embedded by random walks (CGK): two texts a few edits apart give outputs that
+differ in few places. Hashes of sampled output places then bring windows and
+items together, and an exact edit distance confirms every match. Items too short
+for this are cut into one piece more than they may have edits; a copy holds one
+of the pieces unchanged, and wherever one occurs the edits are counted.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,32 +24,50 @@ from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, Str
 
 from kitchenledger.llm.batches import add_columns, code_points, list_array
 
-GRAM = 10
+GRAM = 7
+SHORT = 32  # items below this length are searched by their pieces
 MATCH = StructType([StructField("item_id", LongType()), StructField("start", IntegerType()),
                     StructField("similarity", DoubleType())])
 FOUND = StructType([StructField("leaks", ArrayType(MATCH, False), False)])
 BITS = 22
+COUNTERS = 1 << 22
+CELLS = 1 << 23  # embedded characters held at a time
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class Plan:
     """How candidates are found: random walks, hash tables per walk, output places per hash,
-    and runs that a window must share."""
+    and the characters of an item for each run that a window must share with it."""
     walks: int = 2
     tables: int = 40
     places: int = 2
-    votes: int = 8
+    per_run: int = 14
 
 
 def grams(flat: np.ndarray) -> np.ndarray:
-    """A hash of the ten characters that begin at each position; the last positions have none."""
+    """A hash of the seven characters that begin at each position; the last positions have none."""
     base = np.uint32(0x01000193)
     one = (flat + np.uint32(1)) * np.uint32(0x9E3779B1)
     two = one[:-1] * base + one[1:]
     four = two[:-2] * base**2 + two[2:]
-    eight = four[:-4] * base**4 + four[4:]
-    return eight[:-2] * base**2 + two[8:]
+    return (four[:-3] * base**2 + two[4:-1]) * base + one[6:]
+
+
+def blocks(sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """Texts of similar size, as many at a time as their embeddings fit ``CELLS``; one at least."""
+    order, start = np.argsort(sizes, kind="stable"), 0
+    while start < len(order):
+        room = 3 * sizes[order[start:]] * np.arange(1, len(order) - start + 1)
+        stop = start + max(1, int(np.searchsorted(room, CELLS, "right")))
+        yield order[start:stop]
+        start = stop
+
+
+def pieces(item: str, most: int) -> list[tuple[int, str]]:
+    """The item cut into ``most`` + 1 pieces, with the place of each."""
+    cuts = [i * len(item) // (most + 1) for i in range(most + 2)]
+    return [(a, item[a:b]) for a, b in zip(cuts, cuts[1:]) if b > a]
 
 
 def edits_within(item: str, text: str, most: int | None = None) -> int:
@@ -75,40 +97,56 @@ def edits_within(item: str, text: str, most: int | None = None) -> int:
 
 
 class Benchmark:
-    """The items' runs of characters, and the hash tables of their embeddings."""
+    """The items' runs of characters, the hash tables of their embeddings, and the pieces of short ones."""
 
-    def __init__(self, items: list[tuple[int, str]], plan: Plan):
-        self.items, self.plan = items, plan
-        flat, self.sizes = code_points(pa.array([text for _, text in items], pa.string()))
+    def __init__(self, items: list[tuple[int, str]], plan: Plan, similarity: float):
+        self.plan, self.similarity = plan, similarity
+        self.items = [item for item in items if len(item[1]) >= SHORT]
+        self.short = [item for item in items if 0 < len(item[1]) < SHORT]
+        found: dict[str, list[tuple[int, int]]] = {}
+        for i, (_, text) in enumerate(self.short):
+            for place, piece in pieces(text, self.most(text)):
+                found.setdefault(piece, []).append((i, place))
+        self.pieces = list(found.items())
+        flat, self.sizes = code_points(pa.array([text for _, text in self.items], pa.string()))
         begin = np.cumsum(self.sizes) - self.sizes
-        self.longest = int(self.sizes.max())
+        self.longest = int(self.sizes.max(initial=0))
         draw = np.random.default_rng(11)
         steps = 3 * self.longest
         self.factors = draw.integers(1, 2**32, (plan.walks, steps), np.uint32) | np.uint32(1)
         self.shifts = draw.integers(0, 2**32, (plan.walks, steps), np.uint32)
         self.sampled = draw.random((plan.walks, plan.tables, plan.places))
-        runs = grams(flat)
-        owner = np.repeat(np.arange(len(items)), self.sizes)[:len(runs)]
+        runs = grams(flat) if self.items else np.zeros(0, np.uint32)
+        owner = np.repeat(np.arange(len(self.items)), self.sizes)[:len(runs)]
         offset = np.arange(len(runs)) - begin[owner]
         inside = offset <= self.sizes[owner] - GRAM
         order = np.argsort(runs[inside], kind="stable")
         self.runs, self.run_item, self.run_offset = (x[inside][order] for x in (runs, owner, offset))
-        self.seen = np.zeros(1 << BITS, bool)
-        self.seen[self.runs >> np.uint32(32 - BITS)] = True
+        self.first = np.searchsorted(self.runs >> np.uint32(32 - BITS), np.arange((1 << BITS) + 1)).astype(np.int32)
         keys = self.hashes(flat, begin, self.sizes)
-        which = np.tile(np.arange(len(items)), len(keys))
+        which = np.tile(np.arange(len(self.items)), len(keys))
         order = np.argsort(keys.ravel(), kind="stable")
         self.keys, self.key_item = keys.ravel()[order], which[order]
 
+    def most(self, item: str) -> int:
+        """The edits that a copy of the item may have."""
+        return int((1 - self.similarity) * len(item) + 1e-9)
+
     def hashes(self, flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """One hash per table and window of the places sampled from the window's embeddings."""
+        keys = np.zeros((self.plan.walks * self.plan.tables, len(starts)), np.uint64)
         padded = np.concatenate([flat, np.zeros(1, np.uint32)])  # past the end all places read the last one
-        plan, found = self.plan, []
+        for block in blocks(sizes):
+            keys[:, block] = self.block_hashes(padded, starts[block], sizes[block])
+        return keys
+
+    def block_hashes(self, padded: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        plan, found, past = self.plan, [], len(padded) - 1
         for walk in range(plan.walks):
             ahead = np.zeros(len(starts), np.int64)
-            out = np.empty((3 * int(sizes.max(initial=0)), len(starts)), np.uint32)
+            out = np.empty((3 * int(sizes.max()), len(starts)), np.uint32)
             for step in range(len(out)):
-                letter = padded[np.where(ahead < sizes, np.minimum(starts + ahead, len(flat)), len(flat))]
+                letter = padded[np.where(ahead < sizes, np.minimum(starts + ahead, past), past)]
                 out[step] = letter
                 ahead += (letter * self.factors[walk, step] + self.shifts[walk, step]) >> np.uint32(31)
             for table in range(plan.tables):
@@ -118,27 +156,53 @@ class Benchmark:
                     key = (key ^ out[(place * 2 * sizes).astype(np.int64), np.arange(len(sizes))]) * MIX
                     key ^= key >> np.uint64(31)
                 found.append(key)
-        return np.array(found, np.uint64).reshape(-1, len(starts))
+        return np.array(found, np.uint64)
 
     def windows(self, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and size of the windows that share enough runs, in line, with an item of that size."""
-        if len(flat) < GRAM:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        none = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        if len(flat) < GRAM or not self.items:
+            return none
         runs = grams(flat)
-        at = np.flatnonzero(self.seen[runs >> np.uint32(32 - BITS)])
-        low = np.searchsorted(self.runs, runs[at])
-        count = np.searchsorted(self.runs, runs[at], "right") - low
+        top = runs >> np.uint32(32 - BITS)
+        low = self.first[top]
+        count = self.first[top + np.uint32(1)] - low
+        at = np.flatnonzero(count)
+        low, count = low[at].astype(np.int64), count[at]
         index = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-        start = np.repeat(at, count) - self.run_offset[index]
-        item = self.run_item[index]
+        at = np.repeat(at, count)
+        same = self.runs[index] == runs[at]
+        index, start, item = index[same], at[same] - self.run_offset[index[same]], self.run_item[index[same]]
+        need = np.maximum(2, self.sizes // self.plan.per_run)[item]
+        # A first count per 32 places and item, in shared counters, leaves few hits to sort.
+        bin_of = (start >> 5) * len(self.items) + item
+        counted = np.bincount(bin_of & COUNTERS - 1, minlength=COUNTERS).astype(np.int32)
+        beside = np.maximum(counted[bin_of + len(self.items) & COUNTERS - 1], counted[bin_of - len(self.items) & COUNTERS - 1])
+        likely = counted[bin_of & COUNTERS - 1] + beside >= need
+        start, item, need = start[likely], item[likely], need[likely]
+        if not len(start):
+            return none
         place = np.concatenate([start >> 5, (start >> 5) + 1])  # bins of 64 places that overlap by half
         key = (place + 2**20) * len(self.items) + np.tile(item, 2)
         order = np.argsort(key, kind="stable")
         _, first, votes = np.unique(key[order], return_index=True, return_counts=True)
-        chosen = order[(first + votes // 2)[votes >= self.plan.votes]] % max(1, len(start))
+        chosen = order[(first + votes // 2)[votes >= need[order[first] % len(start)]]] % len(start)
         found = np.unique(np.clip(start[chosen], 0, len(flat)) * (self.longest + 1) + self.sizes[item[chosen]])
         return found // (self.longest + 1), found % (self.longest + 1)
 
+    def short_places(self, text: str) -> Iterator[tuple[int, int]]:
+        """(start, short item) wherever a piece of a short item occurs."""
+        if not self.pieces or not text:
+            return
+        if not hasattr(self, "automaton"):  # built where it is used
+            self.automaton = ahocorasick.Automaton()
+            for piece, where in self.pieces:
+                self.automaton.add_word(piece, (len(piece), where))
+            self.automaton.make_automaton()
+        for end, (size, where) in self.automaton.iter(text):
+            for i, place in where:
+                yield end + 1 - size - place, i
+
     def search(self, flat: np.ndarray) -> list[tuple[int, int]]:
         """(window start, item index) of every pair that shares a hash."""
         starts, sizes = self.windows(flat)
@@ -155,29 +219,35 @@ class Benchmark:
         return [divmod(pair, len(self.items)) for pair in sorted(set(pairs))]
 
 
-def matches(texts: pa.Array, benchmark: Benchmark, similarity: float) -> list[list[tuple[int, int, float]]]:
+def matches(texts: pa.Array, benchmark: Benchmark) -> list[list[tuple[int, int, float]]]:
     """(item id, start, similarity) of the items found in each text, the best place of each."""
     rows = [text or "" for text in texts.to_pylist()]
-    flat, lengths = code_points(pa.array(["\0".join(rows)], pa.string()))
+    flat, _ = code_points(pa.array(["\0".join(rows)], pa.string()))
     begin = np.cumsum([0, *[len(row) + 1 for row in rows]])
     best: list[dict[int, tuple[float, int]]] = [{} for _ in rows]
-    for start, i in benchmark.search(flat):
-        item_id, item = benchmark.items[i]
-        row = int(np.searchsorted(begin, min(start + len(item) // 2, len(flat)), "right")) - 1
-        row = min(row, len(rows) - 1)
-        inside = start - int(begin[row])
+
+    def compare(row: int, start: int, item_id: int, item: str) -> None:
+        """Keep the place if the item is similar enough there, and more so than where it was found before."""
         known = best[row].get(item_id)
         if known and known[0] == 1:
-            continue
-        if rows[row].startswith(item, max(0, inside)):
-            best[row][item_id] = 1.0, max(0, inside)
-            continue
-        slack = int((1 - similarity) * len(item)) + 32
-        low = max(0, inside - slack)
-        like = 1 - edits_within(item, rows[row][low:inside + len(item) + slack],
-                                int((1 - similarity) * len(item))) / len(item)
-        if like >= similarity and (not known or like > known[0]):
-            best[row][item_id] = like, max(0, inside)
+            return
+        if rows[row].startswith(item, max(0, start)):
+            best[row][item_id] = 1.0, max(0, start)
+            return
+        most = benchmark.most(item)
+        slack = most + (32 if len(item) >= SHORT else 0)
+        edits = edits_within(item, rows[row][max(0, start - slack):max(0, start) + len(item) + slack], most)
+        like = 1 - edits / len(item)
+        if edits <= most and (not known or like > known[0]):
+            best[row][item_id] = like, max(0, start)
+
+    for start, i in benchmark.search(flat):
+        middle = min(start + len(benchmark.items[i][1]) // 2, len(flat))
+        row = min(int(np.searchsorted(begin, middle, "right")) - 1, len(rows) - 1)
+        compare(row, start - int(begin[row]), *benchmark.items[i])
+    for row, text in enumerate(rows):
+        for start, i in benchmark.short_places(text):
+            compare(row, start, *benchmark.short[i])
     return [[(item_id, start, like) for item_id, (like, start) in sorted(found.items())] for found in best]
 
 
@@ -186,21 +256,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, p
     """Add ``leaks``: the benchmark items found in each document, with place and similarity.
 
     An item is found if some part of the text is within (1 - ``similarity``)
-    edits per character of it. Items shorter than ten characters and null items
-    are ignored; a null text has no leaks. Items are handed to the tasks in
-    parts of about ``max_letters`` characters, so a larger benchmark takes more
-    passes and not more memory.
+    edits per character of it: always below 32 characters, and with high
+    probability above, unless edits leave hardly any seven characters in a row.
+    Null and empty items are ignored; a null text has no leaks. Items are handed
+    to the tasks in parts of about ``max_letters`` characters, so a larger
+    benchmark takes more passes and not more memory.
     """
-    items = benchmark.where(F.length("text") >= GRAM + plan.votes).select("item_id", "text")
+    items = benchmark.where(F.length("text") > 0).select("item_id", "text")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = max(1, math.ceil(total / max_letters))
     found = None
     for part in range(parts):
         rows = [(r.item_id, r.text) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).distinct().collect()]
-        shared = docs.sparkSession.sparkContext.broadcast(Benchmark(sorted(rows, key=str), plan) if rows else None)
+        shared = docs.sparkSession.sparkContext.broadcast(Benchmark(sorted(rows, key=str), plan, similarity) if rows else None)
 
         def compute(texts: pa.Array, shared=shared) -> list[pa.Array]:
-            of_row = matches(texts, shared.value, similarity) if shared.value else [[] for _ in texts]
+            of_row = matches(texts, shared.value) if shared.value else [[] for _ in texts]
             flat = [match for row in of_row for match in row]
             columns = [*zip(*flat)] or [(), (), ()]
             values = pa.StructArray.from_arrays(
@@ -223,5 +294,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Keep the documents that hold no benchmark item."""
-    return find_leaks(docs, benchmark).where(F.size("leaks") == 0).select(*[F.col(f"`{c}`") for c in docs.columns])
+    """Keep the documents that hold no benchmark item, with all their columns as they are."""
+    names = [F.col(f"`{c}`") for c in docs.columns]
+    found = find_leaks(docs.select("text", F.struct(*names).alias("__row")), benchmark, keep=["__row"])
+    return found.where(F.size("leaks") == 0).select("__row.*")
