@@ -62,18 +62,19 @@ def add_columns(df: DataFrame, column: str, added: StructType,
     """
     names = [field.name for field in added]
     carried = without(df.select(*[F.col(f"`{c}`") for c in keep]) if keep is not None else df, names)
-    source = "__computed_from"
-    given = df.select(*[F.col(f"`{c}`") for c in carried.columns], F.col(column).alias(source))
+    places = [f"c{i}" for i in range(len(carried.columns))]  # any name may come with the columns, dots included
+    source = "computed_from"
+    given = df.select(*[F.col(f"`{c}`") for c in carried.columns], F.col(column)).toDF(*places, source)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, source):
                 kept = [part.column(i) for i in range(part.num_columns - 1)]
                 yield pa.RecordBatch.from_arrays(
-                    kept + compute(part.column(part.num_columns - 1)), part.schema.names[:-1] + names)
+                    kept + compute(part.column(part.num_columns - 1)), places + names)
 
-    fields = [StructField(f.name, f.dataType, True) for f in carried.schema] + list(added)
-    return given.mapInArrow(run, StructType(fields))
+    fields = [StructField(place, f.dataType, True) for place, f in zip(places, carried.schema)] + list(added)
+    return given.mapInArrow(run, StructType(fields)).toDF(*carried.columns, *names)
 
 
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

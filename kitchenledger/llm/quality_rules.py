@@ -2,19 +2,21 @@
 
 Every document gets a few plain measures. A KLL quantile sketch of each
 measure is kept per language and source; the sketches merge into one per
-language, which serves sources with few documents and holds the others near
-it. A document is rejected when a measure lies far above what is usual where it
-comes from.
+language, which holds its sources near it, those with few documents most. A
+document is rejected when a measure lies far above what is usual where it comes
+from.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitchenledger.llm.batches import SPACES, without, words
+from kitchenledger.llm.batches import without, words
+from kitchenledger.session import checkpoint_path
 
 # Each measure with the cut-off that serves languages in which it has no spread.
 MEASURES = {"symbol_share": 0.05, "upper_share": 0.4, "dup_line_share": 0.5, "repeat_share": 0.2}
@@ -80,11 +82,11 @@ def adaptive_cutoffs(features: DataFrame, spread: float = 3.0, enough: int = 200
     quantile above that quantile, over documents that pass the base rules. That
     of a language is the lower of two: over all its documents, and the median of
     its sources with ``enough`` documents, so one large source of junk cannot
-    raise it. Such sources have cut-offs of their own, at most ``reach`` times
-    higher or lower than their language's; the others take the language's. Where
-    the median equals the 0.9 quantile, a source takes its language's cut-off,
-    and a language the fixed one. Null languages and sources are groups of their
-    own.
+    raise it. The cut-off of a source lies between its language's and its own, the
+    nearer to its own the more documents it has (half-way at ``enough``), and at
+    most ``reach`` times higher or lower than its language's. Where the median
+    equals the 0.9 quantile, a source takes its language's cut-off, and a language
+    the fixed one. Null languages and sources are groups of their own.
     """
     def beyond(sketch: str) -> Column:
         median, tail = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.9))
@@ -92,7 +94,7 @@ def adaptive_cutoffs(features: DataFrame, spread: float = 3.0, enough: int = 200
 
     sketches = features.where(~F.col("base_failed")).groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
-    by_source = sketches.withColumns({f"own_{m}": F.when(F.col("n") >= enough, beyond(m)) for m in MEASURES})
+    by_source = sketches.withColumns({f"own_{m}": beyond(m) for m in MEASURES})
     known = lambda m, least: F.when(F.col("n") >= enough, F.coalesce(f"own_{m}", F.lit(least)))
     by_language = by_source.groupBy(F.col("lang").alias("of_lang")).agg(
         *[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES],
@@ -102,7 +104,7 @@ def adaptive_cutoffs(features: DataFrame, spread: float = 3.0, enough: int = 200
 
     def cutoff(measure: str) -> Column:
         usual = F.col(f"lang_{measure}")
-        own = F.coalesce(f"own_{measure}", usual)
+        own = usual + (F.coalesce(f"own_{measure}", usual) - usual) * F.col("n") / (F.col("n") + enough)
         return F.greatest(usual / reach, F.least(usual * reach, own)).alias(f"max_{measure}")
 
     return by_source.join(by_language, F.col("lang").eqNullSafe(F.col("of_lang"))).select(
@@ -129,6 +131,14 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
 
 def keep_usual(docs: DataFrame) -> DataFrame:
-    """Keep the documents that pass the rules, with their columns as they are."""
-    features = quality_features(docs)
-    return judge(features, adaptive_cutoffs(features)).where("kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """Keep the documents that pass the rules, with their columns as they are.
+
+    The measures are kept beside the documents, so texts are measured once.
+    """
+    spark = docs.sparkSession
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    measured = quality_features(docs.select("lang", "source", "text", F.struct(*columns).alias("__row"))).drop("text")
+    folder = checkpoint_path(spark, f"measured-{uuid.uuid4().hex}")
+    measured.write.parquet(folder)
+    measured = spark.read.schema(measured.schema).parquet(folder)
+    return judge(measured, adaptive_cutoffs(measured)).where("kept").select("__row.*")
