@@ -53,8 +53,8 @@ def list_array(lengths: np.ndarray, values: pa.Array) -> pa.ListArray:
 
 def add_columns(df: DataFrame, column: str, added: StructType,
                 compute: Callable[[pa.Array], list[pa.Array]],
-                keep: list[str] | None = None) -> DataFrame:
-    """Add columns computed from one text column, some megabytes of text at a time.
+                keep: list[str] | None = None, max_bytes: int = 8 << 20) -> DataFrame:
+    """Add columns computed from one text column, about ``max_bytes`` of text at a time.
 
     ``compute`` maps a text array to one array for each field of ``added``.
     Columns of ``df`` that have the name of an added one are replaced; ``keep``
@@ -68,7 +68,7 @@ def add_columns(df: DataFrame, column: str, added: StructType,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, source):
+            for part in slices(batch, source, max_bytes):
                 kept = [part.column(i) for i in range(part.num_columns - 1)]
                 yield pa.RecordBatch.from_arrays(
                     kept + compute(part.column(part.num_columns - 1)), places + names)

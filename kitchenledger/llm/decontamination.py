@@ -1,7 +1,7 @@
 """Find benchmark items in documents, also where the copy was edited.
 
 Windows of an item's size are taken wherever a document shares some runs of
-seven characters with the item, more for longer items. Each window and item is
+eight characters with the item, more for longer items. Each window and item is
 embedded by random walks (CGK): two texts a few edits apart give outputs that
 differ in few places. Hashes of sampled output places then bring windows and
 items together, and an exact edit distance confirms every match. Items too short
@@ -24,13 +24,14 @@ from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, Str
 
 from kitchenledger.llm.batches import add_columns, code_points, list_array
 
-GRAM = 7
+GRAM = 8
 SHORT = 32  # items below this length are searched by their pieces
 MATCH = StructType([StructField("item_id", LongType()), StructField("start", IntegerType()),
                     StructField("similarity", DoubleType())])
 FOUND = StructType([StructField("leaks", ArrayType(MATCH, False), False)])
 BITS = 22
-COUNTERS = 1 << 22
+COUNTERS = 1 << 18
+TEXT_BYTES = 1 << 20  # text searched at a time
 CELLS = 1 << 23  # embedded characters held at a time
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -46,12 +47,12 @@ class Plan:
 
 
 def grams(flat: np.ndarray) -> np.ndarray:
-    """A hash of the seven characters that begin at each position; the last positions have none."""
+    """A hash of the eight characters that begin at each position; the last positions have none."""
     base = np.uint32(0x01000193)
     one = (flat + np.uint32(1)) * np.uint32(0x9E3779B1)
     two = one[:-1] * base + one[1:]
     four = two[:-2] * base**2 + two[2:]
-    return (four[:-3] * base**2 + two[4:-1]) * base + one[6:]
+    return four[:-4] * base**4 + four[4:]
 
 
 def blocks(sizes: np.ndarray) -> Iterator[np.ndarray]:
@@ -70,6 +71,18 @@ def pieces(item: str, most: int) -> list[tuple[int, str]]:
     return [(a, item[a:b]) for a, b in zip(cuts, cuts[1:]) if b > a]
 
 
+def may_be_within(item: str, text: str, most: int) -> bool:
+    """False where ``most`` edits cannot turn ``item`` into a part of ``text``: an edit breaks three runs of three at most."""
+    held = {text[i:i + 3] for i in range(len(text) - 2)}
+    broken = 0
+    for i in range(len(item) - 2):
+        if item[i:i + 3] not in held:
+            broken += 1
+            if broken > 3 * most:
+                return False
+    return True
+
+
 def edits_within(item: str, text: str, most: int | None = None) -> int:
     """The least number of edits that turn ``item`` into some part of ``text``, by bit-parallel columns.
 
@@ -236,7 +249,10 @@ def matches(texts: pa.Array, benchmark: Benchmark) -> list[list[tuple[int, int,
             return
         most = benchmark.most(item)
         slack = most + (32 if len(item) >= SHORT else 0)
-        edits = edits_within(item, rows[row][max(0, start - slack):max(0, start) + len(item) + slack], most)
+        part = rows[row][max(0, start - slack):max(0, start) + len(item) + slack]
+        if not may_be_within(item, part, most):
+            return
+        edits = edits_within(item, part, most)
         like = 1 - edits / len(item)
         if edits <= most and (not known or like > known[0]):
             best[row][item_id] = like, max(0, start)
@@ -257,7 +273,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, p
 
     An item is found if some part of the text is within (1 - ``similarity``)
     edits per character of it: always below 32 characters, and with high
-    probability above, unless edits leave hardly any seven characters in a row.
+    probability above, unless edits leave hardly any eight characters in a row.
     Null and empty items are ignored; a null text has no leaks. Items are handed
     to the tasks in parts of about ``max_letters`` characters, so a larger
     benchmark takes more passes and not more memory.
@@ -280,9 +296,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, p
             return [list_array(np.array([*map(len, of_row)], np.int64), values)]
 
         if found is None:
-            found = add_columns(docs, "text", FOUND, compute, keep)
+            found = add_columns(docs, "text", FOUND, compute, keep, TEXT_BYTES)
         else:
-            more = add_columns(found.withColumnRenamed("leaks", "__leaks"), "text", FOUND, compute)
+            more = add_columns(found.withColumnRenamed("leaks", "__leaks"), "text", FOUND, compute, max_bytes=TEXT_BYTES)
             found = more.withColumn("leaks", F.concat("__leaks", "leaks")).drop("__leaks")
     return found
 

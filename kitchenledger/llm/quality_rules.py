@@ -9,14 +9,12 @@ from.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitchenledger.llm.batches import without, words
-from kitchenledger.session import checkpoint_path
 
 # Each measure with the cut-off that serves languages in which it has no spread.
 MEASURES = {"symbol_share": 0.05, "upper_share": 0.4, "dup_line_share": 0.5, "repeat_share": 0.2}
@@ -131,14 +129,9 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
 
 def keep_usual(docs: DataFrame) -> DataFrame:
-    """Keep the documents that pass the rules, with their columns as they are.
-
-    The measures are kept beside the documents, so texts are measured once.
-    """
-    spark = docs.sparkSession
+    """Keep the documents that pass the rules, with their columns as they are."""
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    measured = quality_features(docs.select("lang", "source", "text", F.struct(*columns).alias("__row"))).drop("text")
-    folder = checkpoint_path(spark, f"measured-{uuid.uuid4().hex}")
-    measured.write.parquet(folder)
-    measured = spark.read.schema(measured.schema).parquet(folder)
-    return judge(measured, adaptive_cutoffs(measured)).where("kept").select("__row.*")
+    features = quality_features(docs.select("lang", "source", "text", F.struct(*columns).alias("__row")))
+    cutoffs = adaptive_cutoffs(features.drop("text", "__row").checkpoint())
+    # As one condition over both sides of the join; a part of it would be worked out apart, texts measured twice.
+    return judge(features, cutoffs).where(F.coalesce("kept", F.lit(False))).select("__row.*")
