@@ -63,6 +63,9 @@ RATINGS = [(104, 10, 1, 5, T(2020, 1, 12, 9, 0, 0))]
 ARRIVALS = [(row[0], "order_lines", row[5], T(2020, 1, 2) if row[0] == 1 else row[5]) for row in ORDER_LINES] \
     + [(row[1], "ratings", row[4], row[4]) for row in RATINGS]
 
+# Made up: two shifts that follow on directly, one beside them, and one without a recorded end.
+SHIFTS = [(1, T(2020, 1, 1, 18), 60), (1, T(2020, 1, 1, 19), 60), (3, T(2020, 1, 1, 18, 30), 30), (2, T(2020, 1, 4, 13), None)]
+
 SCHEMAS = {
     "order_lines": pa.schema([("order_id", pa.int64()), ("customer_id", pa.int64()),
                               ("product_id", pa.int64()), ("exclusions", pa.string()),
@@ -79,12 +82,13 @@ SCHEMAS = {
     "ingredients": pa.schema([("ingredient_id", pa.int64()), ("ingredient_name", pa.string())]),
     "arrivals": pa.schema([("order_id", pa.int64()), ("source", pa.string()),
                            ("event_time", pa.timestamp("us")), ("received_at", pa.timestamp("us"))]),
+    "shifts": pa.schema([("courier_id", pa.int64()), ("shift_start", pa.timestamp("us")), ("shift_minutes", pa.int32())]),
 }
 
 SEED = {
     "order_lines": ORDER_LINES, "deliveries": DELIVERIES, "couriers": COURIERS,
     "ratings": RATINGS, "products": PRODUCTS, "recipes": RECIPES, "ingredients": INGREDIENTS,
-    "arrivals": ARRIVALS,
+    "arrivals": ARRIVALS, "shifts": SHIFTS,
 }
 
 

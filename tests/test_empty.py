@@ -22,7 +22,7 @@ def test_runs_on_empty_exports(spark, empty_root, name):
     rows = getattr(jobs, name)(spark, empty_root).collect()
     if name in ("items_ordered", "unique_orders", "largest_order", "delivered_with_both_changes",
                 "duration_spread", "net_profit", "prep_time_trend", "add_product",
-                "load_raw_tables"):
+                "load_raw_tables", "kitchen_refresh"):
         assert len(rows) >= 1
     elif name == "hourly_volume_full":
         assert len(rows) == 24 and all(r.n_items == 0 for r in rows)

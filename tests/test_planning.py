@@ -51,3 +51,28 @@ def test_unreadable_delivery_values(spark, scratch):
     root = write_exports(scratch, extra={"deliveries": [(11, 3, "soon", "0km", "9 min", None)]})
     assert [tuple(r) for r in jobs.unreadable_delivery_values(spark, root).collect()] == [
         (11, 3, "0km", "9 min", True, True, False)]
+
+
+def test_couriers_on_duty(spark, seed_root):
+    evening = dt.datetime(2020, 1, 1, 18)
+    found = {(r.courier_id, r.duty_start): (r.duty_minutes, r.n_deliveries, float(r.total_km))
+             for r in jobs.courier_shifts(spark, seed_root).collect()}
+    assert found == {(1, evening): (120, 2, 40.0), (3, evening.replace(minute=30)): (30, 0, 0.0)}
+    # Courier 1 is on the road for 32 minutes of the first hour and 27 of the second.
+    shares = {r.hour_start.hour: (r.duty_minutes, r.waiting_minutes) for r in jobs.idle_share_by_hour(spark, seed_root).collect()}
+    assert shares == {18: (90, pytest.approx(58)), 19: (60, pytest.approx(33))}
+    free = {r.order_id: (r.n_on_duty, r.n_free) for r in jobs.free_couriers_per_order(spark, seed_root).collect()}
+    assert free == {1: (1, 1), 2: (1, 1), **{i: (0, 0) for i in range(3, 11)}}
+
+
+def test_a_courier_on_the_road_is_not_free(spark, scratch):
+    # Placed as the first run begins, as it ends, and as the duty ends.
+    moments = [dt.datetime(2020, 1, 1, 18, 15, 34), dt.datetime(2020, 1, 1, 18, 47, 34), dt.datetime(2020, 1, 1, 20)]
+    root = write_exports(scratch, extra={"order_lines": [(20 + i, 101, 1, "", "", at) for i, at in enumerate(moments)]})
+    free = {r.order_id: (r.n_on_duty, r.n_free) for r in jobs.free_couriers_per_order(spark, root).collect()}
+    assert [free[i] for i in (20, 21, 22)] == [(1, 0), (2, 2), (0, 0)]
+
+
+def test_live_order_status(spark, seed_root):
+    found = {r.order_id: (r.status, r.courier_id) for r in jobs.live_order_status(spark, seed_root).collect()}
+    assert found[1] == ("delivered", 1) and found[6] == ("cancelled", 3) and len(found) == 10
