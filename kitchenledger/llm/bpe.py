@@ -113,13 +113,13 @@ class Automaton:
         return None
 
     def follows(self, last: int, token: int) -> bool:
-        """Whether the arc exists; built from the gadgets at its first use. No state precedes a word: -1."""
+        """Whether one token may follow another; tested against the merges at its first use. No state precedes a word: -1."""
         known = self.whole(token) and (last < 0 or self.arc(last, token, len(self.merged)))
         self.arcs[last, token] = known
         return known
 
     def encode_word(self, word: str) -> list[int]:
-        """The token ids of one pre-split word: the word's only path through the automaton.
+        """The token ids of one pre-split word: the only sequence of tokens that the merges allow.
 
         Longer arcs are tried first. A position that leads nowhere is not
         entered again, so the work grows with the length of the word.

@@ -133,5 +133,4 @@ def keep_usual(docs: DataFrame) -> DataFrame:
     columns = [F.col(f"`{c}`") for c in docs.columns]
     features = quality_features(docs.select("lang", "source", "text", F.struct(*columns).alias("__row")))
     cutoffs = adaptive_cutoffs(features.drop("text", "__row").checkpoint())
-    # As one condition over both sides of the join; a part of it would be worked out apart, texts measured twice.
     return judge(features, cutoffs).where(F.coalesce("kept", F.lit(False))).select("__row.*")
