@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kitchenledger.operators import cleaning
 from kitchenledger.plans import (approximate, couriers, duty, forecasts, ingredients, menu, orders,
-                                 pricing, quality, ratings, refresh, reports, tables, trends)
+                                 pricing, quality, ranking, ratings, refresh, reports, tables, trends)
 from kitchenledger.sources.catalog import dataset_database, publish_table
 from kitchenledger.sources.raw import read_raw
 from kitchenledger.streaming import jobs as streams
@@ -270,6 +270,11 @@ def latest_rating_per_order(spark: SparkSession, root: str) -> DataFrame:
                                            dataset_database(root))
 
 
+def courier_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Couriers ranked by their current ratings, allowing for strict and generous customers."""
+    return ranking.courier_ranking(ratings.latest_ratings(ratings.valid_submissions(read_raw(spark, root, "ratings"))))
+
+
 def derive_ratings(spark: SparkSession, root: str) -> DataFrame:
     return ratings.derive_ratings(read_raw(spark, root, "order_lines"),
                                   _clean_deliveries(spark, root))
