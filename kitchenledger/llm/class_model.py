@@ -33,7 +33,7 @@ END = FREQUENT + ENDINGS  # the type of the mark that ends a text, and the conte
 TYPES = END + 1
 END_KEY = -1
 LEAST = 5  # occurrences from which on a word has a class of its own choice
-ROUNDS = 5
+ROUNDS = 3
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -47,13 +47,14 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     real = pc.greater(pc.binary_length(flat), 0)
     owner = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())[real.to_numpy(zero_copy_only=False)]
     coded = flat.filter(real).dictionary_encode()
-    distinct = np.array(coded.dictionary.to_pylist(), object)
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
     keys, endings = np.zeros(0, np.int64), np.zeros(0, np.int64)
     if len(distinct):
         keys = pd.util.hash_array(distinct, categorize=False).view(np.int64)
         keys[keys == END_KEY] = 0
-        last = np.array([word[-2:] for word in distinct], object)
-        endings = (pd.util.hash_array(last, categorize=False) % ENDINGS).astype(np.int64)
+        last = pc.utf8_slice_codeunits(coded.dictionary, -2).dictionary_encode()
+        groups = pd.util.hash_array(last.dictionary.to_numpy(zero_copy_only=False), categorize=False) % ENDINGS
+        endings = groups.astype(np.int64)[last.indices.to_numpy()]
     lengths = np.bincount(owner, minlength=len(texts)) + 1
     now = np.full(lengths.sum(), len(keys))
     inside = np.ones(len(now), bool)
