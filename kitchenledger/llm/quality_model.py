@@ -90,11 +90,16 @@ def log_chances(grams: DataFrame, model: Model) -> DataFrame:
 
 
 def perplexities(docs: DataFrame, model: Model | None, keep: list[str]) -> DataFrame:
-    """Add ``log_perplexity``: minus the mean log10 chance of a text's words and its end. Null texts are empty."""
+    """Add ``log_perplexity``: minus the mean log10 chance of a text's words and its end. Null texts are empty.
+
+    Occurrences travel with one hash for their three words.
+    """
     if model is None:
         return docs.select(*keep, F.lit(0.0).alias("log_perplexity"))
     grams = trigrams(docs.withColumn("__row", F.monotonically_increasing_id()), ["__row", *keep])
-    return (grams.join(log_chances(grams, model), ["a", "b", "c"]).groupBy("__row", *keep)
+    gram = F.xxhash64("a", "b", "c").alias("__gram")
+    chances = log_chances(grams, model).select(gram, "chance")
+    return (grams.select("__row", *keep, gram).join(chances, "__gram").groupBy("__row", *keep)
             .agg((-F.avg("chance")).alias("log_perplexity")).drop("__row"))
 
 
