@@ -445,6 +445,10 @@ def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return orders.items_bought_together(read_raw(spark, root, "order_lines"))
 
 
+def frequent_item_sets(spark: SparkSession, root: str) -> DataFrame:
+    return orders.frequent_item_sets(read_raw(spark, root, "order_lines"))
+
+
 def courier_idle_gaps(spark: SparkSession, root: str) -> DataFrame:
     return couriers.courier_idle_gaps(_delivered(spark, root))
 

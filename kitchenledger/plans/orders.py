@@ -11,6 +11,7 @@ one partial row per task, not a hot reducer.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -176,3 +177,24 @@ def items_bought_together(lines: DataFrame) -> DataFrame:
         .join(per_item.select(F.col("item").alias("product_b"), F.col("n_item").alias("n_b")), "product_b") \
         .select("product_a", "product_b", "n_orders",
                 (F.col("n_orders").cast("double") * total / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"))
+
+
+def frequent_item_sets(lines: DataFrame, least_share: float = 0.001, least_items: int = 3) -> DataFrame:
+    """Sets of ``least_items`` menu items or more that ``least_share`` of all orders hold together.
+
+    Repeated items of an order count once, and every smaller set within a larger one
+    is listed too. ``lift`` compares the share of orders with the set to what the
+    shares of its single items would give if customers chose them independently.
+    """
+    baskets = lines.dropna(subset=["order_id", "product_id"]).groupBy("order_id") \
+        .agg(F.collect_set("product_id").alias("items"))
+    total = baskets.select(F.count(F.lit(1)).cast("double")).scalar()
+    alone = baskets.select(F.explode("items").alias("item")).groupBy("item") \
+        .agg((F.count(F.lit(1)) / total).alias("share_alone"))
+    found = FPGrowth(itemsCol="items", minSupport=least_share).fit(baskets).freqItemsets
+    return found.filter(F.size("items") >= least_items) \
+        .select(F.sort_array("items").alias("items"), F.col("freq").alias("n_orders")) \
+        .withColumn("item", F.explode("items")).join(alone, "item") \
+        .groupBy("items", "n_orders").agg(F.product("share_alone").alias("by_chance")) \
+        .select("items", "n_orders", (F.col("n_orders") / total).alias("share"),
+                (F.col("n_orders") / total / F.col("by_chance")).alias("lift"))

@@ -18,6 +18,7 @@ from kitchenledger.functions.money import (CHARGED_EXTRAS, COURIER_RATE, EXTRA_F
 from kitchenledger.functions.time import period_start
 from kitchenledger.operators.cleaning import delivered_lines
 from kitchenledger.operators.orders import order_totals
+from kitchenledger.sources.schemas import MONEY_TYPE
 
 
 def revenue_per_product(lines: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -117,3 +118,34 @@ def menu_item_margin(lines: DataFrame, delivered: DataFrame, rate: Decimal = COU
         cents(F.sum(line_price(F.col("product_id")) * F.col("n"))).alias("revenue"),
         F.sum("share").alias("courier_pay")) \
         .withColumn("margin", F.col("revenue").cast("double") - F.col("courier_pay"))
+
+
+def revenue_at_dated_prices(lines: DataFrame, delivered: DataFrame, prices: DataFrame) -> DataFrame:
+    """Delivered revenue per menu item, each line at the price valid when it was ordered.
+
+    ``prices`` holds ``product_id``, ``valid_from`` and ``price``; rows lacking one
+    of them are ignored. A price holds until the item's next one, and of several
+    from the same moment the highest counts. Lines from before their item's first
+    price earn nothing and are counted in ``n_unpriced``.
+
+    Prices are laid out by day, so lines meet them on item and day, and those of a
+    busy item are spread over as many keys as there are days.
+    """
+    sold = delivered_lines(lines, delivered).select("product_id", "order_time", F.to_date("order_time").alias("day"))
+    days = lines.agg(F.to_date(F.min("order_time")).alias("first"), F.to_date(F.max("order_time")).alias("last"))
+    following = F.lead("valid_from").over(Window.partitionBy("product_id").orderBy("valid_from"))
+    periods = prices.dropna(subset=["product_id", "valid_from", "price"]) \
+        .groupBy("product_id", "valid_from").agg(F.max("price").cast(MONEY_TYPE).alias("price")) \
+        .withColumn("valid_to", following) \
+        .withColumn("begin", F.greatest(F.to_date("valid_from"), days.select("first").scalar())) \
+        .withColumn("end", F.least(F.to_date("valid_to"), days.select("last").scalar())) \
+        .filter("begin <= end")
+    by_day = periods.select(F.col("product_id").alias("item"), "valid_from", "valid_to", "price",
+                            F.explode(F.sequence("begin", "end")).alias("valid_day"))
+    valid = (F.col("product_id") == F.col("item")) & (F.col("day") == F.col("valid_day")) \
+        & (F.col("order_time") >= F.col("valid_from")) \
+        & (F.col("valid_to").isNull() | (F.col("order_time") < F.col("valid_to")))
+    return sold.join(by_day, valid, "left").groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("n_items"),
+        F.count_if(F.col("price").isNull()).alias("n_unpriced"),
+        cents(F.coalesce(F.sum("price"), F.lit(0))).alias("revenue"))

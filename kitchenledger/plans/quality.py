@@ -166,3 +166,17 @@ def late_arrival_profile(arrivals: DataFrame) -> DataFrame:
                 F.max(F.when(own, lateness)).alias(f"max_{lateness_name}_lateness_s")]
 
     return rows.groupBy("order_date").agg(*figures("order_lines", "lines", "line"), *figures("ratings", "ratings", "rating"))
+
+
+def export_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows added to or removed from a table between two loads of it, with how many copies.
+
+    Identical rows are counted, not collapsed, and missing values equal each other:
+    ``before`` without the removed copies and with the added ones is ``after``.
+    A changed row is one removed and one added. Both loads have the same columns,
+    in any order. One grouped sum compares them, so copies meet as partial counts.
+    """
+    balance = after.withColumn("copies", F.lit(1)).unionByName(before.withColumn("copies", F.lit(-1))) \
+        .groupBy(*after.columns).agg(F.sum("copies").alias("copies")).filter("copies <> 0")
+    return balance.select(*after.columns, F.when(F.col("copies") > 0, "added").otherwise("removed").alias("change"),
+                          F.abs("copies").alias("copies"))
