@@ -123,44 +123,37 @@ def run_ratings_validation(spark: SparkSession, root: str, database: str,
 
 # Delivered revenue per order date from two streams
 
-def delivered_line_prices(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Each line of a delivered order once, with its date and price.
-
-    Lines and deliveries are joined as streams, so either side may arrive
-    first; delivery rows are de-duplicated before the join, so a re-sent row
-    matches nothing twice.
-    """
-    delivered = deliveries.filter(is_missing("cancellation")).select("order_id") \
-        .dropDuplicates(["order_id"])
-    priced = lines.select("order_id", F.to_date("order_time").alias("order_date"),
-                          line_price(F.col("product_id")).alias("price"))
-    return priced.join(delivered, "order_id")
+def order_takings(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Lines with their date and price, and delivered orders without lines, in one stream."""
+    priced = lines.select("order_id", F.to_date("order_time").alias("order_date"), F.lit(1).alias("n"),
+                          line_price(F.col("product_id")).alias("revenue"), F.lit(False).alias("delivered"))
+    delivered = deliveries.filter(is_missing("cancellation")).select(
+        "order_id", F.lit(None).cast("date").alias("order_date"), F.lit(0).alias("n"),
+        F.lit(0).cast(MONEY_TYPE).alias("revenue"), F.lit(True).alias("delivered"))
+    return priced.unionByName(delivered)
 
 
-def _daily_totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("order_date").agg(F.count(F.lit(1)).alias("n_items"),
-                                          F.sum("price").alias("revenue"))
+def order_totals_by_date(takings: DataFrame) -> DataFrame:
+    return takings.groupBy("order_id", "order_date", "delivered").agg(F.sum("n").alias("n"), F.sum("revenue").alias("revenue"))
 
 
 def run_daily_revenue(spark: SparkSession, root: str, database: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    lines = stream_table(spark, root, "order_lines", max_files_per_trigger)
-    deliveries = stream_table(spark, root, "deliveries", max_files_per_trigger)
-    out, cp = stream_paths(spark, database, "stream_daily_revenue")
-    keyed = batch_keyed(out)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Each micro-batch's new matches are summed per date and kept under the batch id.
-        keyed(_daily_totals(batch), batch_id)
-
-    query = delivered_line_prices(lines, deliveries).writeStream.outputMode("append") \
-        .foreachBatch(write).option("checkpointLocation", cp) \
-        .trigger(availableNow=True).start()
-    _finish(query)
-    deltas = spark.read.parquet(out)
-    return deltas.groupBy("order_date").agg(
-        F.sum("n_items").cast("bigint").alias("n_items"),
-        F.sum("revenue").cast(MONEY_TYPE).alias("revenue"))
+    """Each micro-batch is kept as totals per order, and orders that were delivered count.
+
+    Either side of an order may come first, and re-sent delivery rows change
+    nothing. No line waits in memory for its delivery.
+    """
+    takings = order_takings(stream_table(spark, root, "order_lines", max_files_per_trigger),
+                            stream_table(spark, root, "deliveries", max_files_per_trigger))
+    out, cp = stream_paths(spark, database, "stream_order_takings")
+    keep = batch_keyed(out)
+    _finish(takings.writeStream.foreachBatch(lambda batch, batch_id: keep(order_totals_by_date(batch), batch_id))
+            .option("checkpointLocation", cp).trigger(availableNow=True).start())
+    kept = spark.read.parquet(out)
+    delivered = kept.filter("delivered").select("order_id").distinct()
+    return kept.filter("not delivered").join(delivered, "order_id", "left_semi").groupBy("order_date").agg(
+        F.sum("n").alias("n_items"), F.sum("revenue").cast(MONEY_TYPE).alias("revenue"))
 
 
 # The current status of every order from two streams
