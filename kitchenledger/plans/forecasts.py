@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitchenledger.functions.time import WEEK_DAYS
+from kitchenledger.session import checkpoint_root
 from kitchenledger.sources.catalog import publish, read_loaded, write_version
 
 LINE_TABLE, OFFSETS_TABLE = "delivery_time_line", "delivery_time_offsets"
@@ -75,9 +76,12 @@ def ingredient_forecast(weekly: DataFrame, first: dt.date = FIRST_FORECAST, last
     follows the last weeks is chosen where it would have served best before
     ``first``. The last forecast week is not complete, so its quantity is unknown.
     A series has one entry per week, so it stays short however many orders there are.
+    The weekly quantities are kept in the checkpoint folder, as they are needed
+    several times and take a pass over all order lines.
     """
+    checkpoint_root(weekly.sparkSession)
     begin, until = F.lit(first), F.lit(last)
-    known = weekly.filter(F.col("week_start").isNotNull() & F.col("ingredient_id").isNotNull())
+    known = weekly.filter(F.col("week_start").isNotNull() & F.col("ingredient_id").isNotNull()).checkpoint()
     start = known.agg(F.min("week_start")).first()[0] or first
     used = known.groupBy("ingredient_id").agg(
         F.map_from_entries(F.collect_list(F.struct("week_start", "quantity"))).alias("by_week"),
