@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from kitchenledger.functions.time import whole_minutes, whole_seconds
+from kitchenledger.session import checkpoint_root
 from kitchenledger.sources.schemas import MONEY_TYPE
 
 
@@ -101,10 +102,12 @@ def free_couriers_per_order(lines: DataFrame, shifts: DataFrame, delivered: Data
     """How many couriers were on duty, and free, when each order was placed.
 
     Changes are summed per moment, and each hour starts from the sum of all hours
-    before it, so the only sort without a key is over one row per hour.
+    before it, so the only sort without a key is over one row per hour. Duty periods
+    and changes are needed twice each and are kept in the checkpoint folder.
     """
+    checkpoint_root(lines.sparkSession)
     orders = lines.groupBy("order_id").agg(F.min("order_time").alias("order_time"))
-    duty = by_hour(duty_periods(shifts))
+    duty = by_hour(duty_periods(shifts).checkpoint())
     busy = busy_on_duty(duty, by_hour(run_periods(delivered)))
 
     def changes(periods: DataFrame, on_duty: int, free: int) -> DataFrame:
@@ -114,7 +117,7 @@ def free_couriers_per_order(lines: DataFrame, shifts: DataFrame, delivered: Data
 
     asked = orders.select(F.col("order_time").alias("at"), F.lit(0).alias("on_duty"), F.lit(0).alias("free"))
     moments = changes(duty, 1, 1).unionByName(changes(busy, 0, -1)).unionByName(asked).groupBy("at").agg(
-        F.sum("on_duty").alias("on_duty"), F.sum("free").alias("free")).withColumn("hour", _hour(F.col("at")))
+        F.sum("on_duty").alias("on_duty"), F.sum("free").alias("free")).withColumn("hour", _hour(F.col("at"))).checkpoint()
     hours = moments.groupBy("hour").agg(F.sum("on_duty").alias("on_duty"), F.sum("free").alias("free"))
     before = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     carried = hours.select("hour", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("on_duty", "free")])
