@@ -164,7 +164,8 @@ def test_tables_are_found_without_the_catalog_that_wrote_them(spark, scratch):
     tables.load_raw_tables(spark, root, db, buckets=4)
     tables.load_raw_tables(spark, root, db, buckets=4)
     for table in spark.catalog.listTables(db):  # their folders stay
-        spark.sql(f"DROP TABLE {qualified(table.name, db)}")
+        if not table.isTemporary:  # views of the session are listed with every database
+            spark.sql(f"DROP TABLE {qualified(table.name, db)}")
     assert catalog.read_loaded(spark, "order_lines", db).count() == 14
     assert len(catalog.read_loaded(spark, "order_lines", db).inputFiles()) <= 4
     assert catalog.replaced_folders(spark, db).count() == 7
