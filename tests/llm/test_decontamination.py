@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from kitchenledger.llm import decontamination
+from kitchenledger.llm import decontamination, edited_pieces
 from kitchenledger.llm.jobs import ready
 
 WORDS = "the cat sat on a mat while seven small birds sang old songs near that cold river every night".split()
@@ -31,7 +32,8 @@ def edited(text, edits, draw):
 
 @pytest.mark.parametrize("size,change,least", [
     (200, lambda t, d: spread(t, 10, d), 1.0), (90, lambda t, d: spread(t, 10, d), 0.9),
-    (200, lambda t, d: edited(t, 30, d), 0.9), (40, lambda t, d: edited(t, 4, d), 0.9),
+    (200, lambda t, d: spread(t, 5, d), 1.0), (90, lambda t, d: spread(t, 5, d), 1.0), (32, lambda t, d: edited(t, 6, d), 1.0),
+    (300, lambda t, d: edited(t, 60, d), 1.0), (200, lambda t, d: edited(t, 30, d), 0.9), (40, lambda t, d: edited(t, 4, d), 0.9),
     (12, lambda t, d: t, 1.0), (17, lambda t, d: t, 1.0), (5, lambda t, d: t, 1.0),
     (18, lambda t, d: edited(t, 3, d), 1.0), (25, lambda t, d: edited(t, 5, d), 1.0)])
 def test_copies_within_the_limit_are_found(spark, size, change, least):
@@ -75,3 +77,23 @@ def test_kept_documents_are_unchanged(spark):
     items = spark.createDataFrame([(1, "leaked passage of words")], "item_id long, text string")
     kept = decontamination.drop_leaks(docs, items)
     assert kept.schema == docs.schema and sorted(map(tuple, kept.collect())) == [(1, "short text", "mine", 5), (2, None, None, 6)]
+
+
+def test_every_place_of_an_edited_piece_is_found():
+    def plain(piece, text, most):
+        row, ends = list(range(len(piece) + 1)), set()
+        for end, x in enumerate(text, 1):
+            last, row = row, [0]
+            for i, y in enumerate(piece):
+                row.append(min(row[-1] + 1, last[i + 1] + 1, last[i] + (x != y)))
+            if row[-1] <= most:
+                ends.add(-(-end // edited_pieces.STEP) * edited_pieces.STEP)
+        return ends
+
+    draw = random.Random(3)
+    for size in (0, 1, 40, 500, 1500):
+        text, *cut = ("".join(draw.choices("abcd ", k=k)) for k in (size, 3, 20, 33, 64))
+        most = [len(piece) * 3 // 10 for piece in cut]
+        letters = [np.array([*map(ord, given)], np.uint32) for given in (text, *cut)]
+        found = set(edited_pieces.near_places(letters[0], letters[1:], np.array(most)))
+        assert found == {(end, i) for i, piece in enumerate(cut) for end in plain(piece, text, most[i])}
