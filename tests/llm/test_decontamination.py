@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from kitchenledger.llm import decontamination, edited_pieces
+from kitchenledger.llm import decontamination, edited_pieces, shared_blocks
 from kitchenledger.llm.jobs import ready
 
 WORDS = "the cat sat on a mat while seven small birds sang old songs near that cold river every night".split()
@@ -97,3 +97,27 @@ def test_every_place_of_an_edited_piece_is_found():
         letters = [np.array([*map(ord, given)], np.uint32) for given in (text, *cut)]
         found = set(edited_pieces.near_places(letters[0], letters[1:], np.array(most)))
         assert found == {(end, i) for i, piece in enumerate(cut) for end in plain(piece, text, most[i])}
+
+
+def test_every_copy_within_the_limit_lies_in_a_likely_place():
+    draw = random.Random(4)
+    for size in (32, 39, 47, 63, 64, 87, 95, 200, 345):
+        items = [prose(draw, size) for _ in range(12)]
+        letters = [np.array([*map(ord, item)], np.uint32) for item in items]
+        groups = shared_blocks.grouped(letters, np.full(len(items), size // 5))
+        text, copies = prose(draw, 3000), []
+        for i, item in enumerate(items * 4):
+            whole = size // 5 * 5
+            change = edited(item, size // 5, draw) if i % 2 else spread(item[:whole], 5, draw) + item[whole:]
+            copies.append((i % len(items), len(text), len(text) + len(change)))
+            text += change + prose(draw, draw.randint(0, 900))
+        places = [*zip(*shared_blocks.likely_places(np.array([*map(ord, text)], np.uint32), groups))]
+        for item, begin, end in copies:
+            assert any(i == item and a <= begin and end <= b for a, b, i in places)
+
+
+def test_unrelated_text_holds_no_likely_place():
+    draw = random.Random(6)
+    letters = [np.array([ord(draw.choice(LETTERS)) for _ in range(size)], np.uint32) for size in [200] * 50 + [100_000]]
+    groups = shared_blocks.grouped(letters[:50], np.full(50, 40))
+    assert not len(shared_blocks.likely_places(letters[50], groups)[0])
