@@ -33,11 +33,12 @@ def revenue_with_extras(lines: DataFrame, delivered: DataFrame,
     """Delivered revenue per menu item plus ``fee`` per charged extra.
 
     ``charged`` lists the extras that cost ``fee`` each time they appear;
-    ``None`` charges every extra.
+    ``None`` charges every extra. Fees are worked out first, so that lines meet
+    their orders without their lists of extras.
     """
-    amount = line_price(F.col("product_id")) + extras_fee(F.col("extras"), charged, fee)
-    return delivered_lines(lines, delivered).groupBy("product_id") \
-        .agg(cents(F.sum(amount)).alias("revenue"))
+    fees = lines.select("order_id", "product_id", extras_fee(F.col("extras"), charged, fee).alias("fee"))
+    return delivered_lines(fees, delivered).groupBy("product_id") \
+        .agg(cents(F.sum(line_price(F.col("product_id")) + F.col("fee"))).alias("revenue"))
 
 
 def revenue_with_all_extras(lines: DataFrame, delivered: DataFrame,

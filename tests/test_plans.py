@@ -77,3 +77,16 @@ def test_labels_do_not_shuffle_lines(spark, name):
     """Only the menu lookups, which are subqueries, and broadcasts of finished labels may exchange rows."""
     main = plan_text(getattr(jobs, name)(spark, data_root("sf0.001"))).split("===== Subqueries =====")[0]
     assert "Exchange" not in main.replace("BroadcastExchange", "")
+
+
+@pytest.mark.parametrize("name", ["revenue_with_all_extras"])
+def test_lists_of_extras_do_not_travel(spark, name):
+    """Lines meet their orders with a finished fee only."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(getattr(jobs, name)(spark, data_root("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    sent = re.findall(r"\) Exchange\s*\nInput \[\d+\]: \[(.*?)\]", text)
+    assert any("order_id" in columns for columns in sent) and not any("extras" in columns for columns in sent)
