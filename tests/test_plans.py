@@ -79,7 +79,7 @@ def test_labels_do_not_shuffle_lines(spark, name):
     assert "Exchange" not in main.replace("BroadcastExchange", "")
 
 
-@pytest.mark.parametrize("name", ["revenue_with_all_extras"])
+@pytest.mark.parametrize("name", ["revenue_with_all_extras", "revenue_with_extras"])
 def test_lists_of_extras_do_not_travel(spark, name):
     """Lines meet their orders with a finished fee only."""
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
